@@ -51,8 +51,8 @@ _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_date(c: ColumnOrName) -> Column:
     """Text to a date if it is M/D/YYYY or YYYY-MM-DD and names a real calendar day."""
     c = _col(c)
-    return (F.when(c.rlike(_MDY), F.try_to_date(c, F.lit("M/d/yyyy")))
-            .when(c.rlike(_ISO), F.try_to_date(c, F.lit("yyyy-MM-dd"))))
+    return (F.when(c.rlike(_MDY), F.try_to_date(c, "M/d/yyyy"))
+            .when(c.rlike(_ISO), F.try_to_date(c, "yyyy-MM-dd")))
 
 
 def hierarchy_root(c: ColumnOrName, sep: str = "|", missing: str = "Unknown") -> Column:

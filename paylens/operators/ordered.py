@@ -104,6 +104,25 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     return out.select(*by, p_col.alias("p"), interp.alias("value"))
 
 
+def fitted_row(df: DataFrame):
+    """Evaluate a one-row aggregate and return it as a ``Row`` of parameters.
+
+    Used where a second pass needs fitted constants (bounds, totals, a
+    bandwidth): the aggregate runs once, and only its single row reaches the
+    driver, as with any fitted model parameter.
+    """
+    rows = df.take(2)
+    if len(rows) != 1:
+        raise ValueError(f"expected one aggregated row, got {len(rows)}")
+    return rows[0]
+
+
+def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> dict[float, float | None]:
+    """Global exact percentiles as plain numbers (one small row per probability)."""
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, value, probs).collect()}
+    return {float(p): got.get(float(p)) for p in probs}
+
+
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median") -> DataFrame:
     """Exact median per group (middle values averaged); see ``exact_quantiles``."""
     return exact_quantiles(df, value, [0.5], by).select(*by, F.col("value").alias(name))
