@@ -141,7 +141,8 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str] =
     sampler splits evenly even when one group is hot.  The partitioned rows
     are checkpointed to shared storage so their ranges stay fixed, each range
     is summed locally, and offsets from the earlier ranges of the same group
-    are added with a broadcast join over at most ``partitions`` x groups rows.
+    are added with a join over at most ``partitions`` x groups rows (broadcast
+    when there are no groups).  Group columns must not be NULL.
     """
     by = list(by)
     spark = df.sparkSession
@@ -163,7 +164,8 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str] =
         "_pid", *by,
         F.coalesce(F.sum("_pn").over(gw), F.lit(0)).alias("_on"),
         *[F.coalesce(F.sum(f"_p_{s}").over(gw), F.lit(0)).alias(f"_o_{s}") for s in sums])
-    joined = local.join(F.broadcast(offsets), on=["_pid", *by])
+    # without groups the offsets table has one row per range, a proven bound
+    joined = local.join(F.broadcast(offsets) if not by else offsets, on=["_pid", *by])
     return joined.select(
         *[c for c in df.columns],
         (F.col("_lrank") + F.col("_on")).alias(rank_name),
