@@ -16,9 +16,10 @@ from paylens.operators.ordered import fitted_row, running_totals
 ALL = "ALL"
 
 
-def usable_scores(scores: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Distinct scored rows with a label and a score (a repeated row counts once)."""
-    return scores.dropDuplicates().where(F.col(label).isNotNull() & F.col(score).isNotNull())
+def usable_scores(scores: DataFrame, label: str = "label", score: str = "score", dedupe: bool = True) -> DataFrame:
+    """Scored rows with a label and a score; with ``dedupe`` a repeated row counts once."""
+    rows = scores.dropDuplicates() if dedupe else scores
+    return rows.where(F.col(label).isNotNull() & F.col(score).isNotNull())
 
 
 def score_counts(scores: DataFrame, label: str = "label", score: str = "score",
@@ -54,9 +55,7 @@ def roc_auc_by_group(scores: DataFrame, label: str = "label", score: str = "scor
     NULL when a group lacks a class.  ``dedupe=False`` skips the removal of
     repeated rows for input that is already distinct.
     """
-    rows = usable_scores(scores, label, score) if dedupe else scores.where(
-        F.col(label).isNotNull() & F.col(score).isNotNull())
-    counts = score_counts(rows, label, score, by)
+    counts = score_counts(usable_scores(scores, label, score, dedupe), label, score, by)
     run = running_totals(counts, [F.asc("score")], sums=["neg"], by=["group"], rank_name="_k")
     below = F.col("cum_neg") - F.col("neg")
     per = run.groupBy("group").agg(
@@ -70,9 +69,10 @@ def roc_auc_by_group(scores: DataFrame, label: str = "label", score: str = "scor
     return per.select("group", "n", "n_pos", auc.alias("auc"))
 
 
-def average_precision(scores: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def average_precision(scores: DataFrame, label: str = "label", score: str = "score",
+                      dedupe: bool = True) -> DataFrame:
     """Average precision: sum over descending thresholds of recall increase times precision."""
-    counts = score_counts(usable_scores(scores, label, score), label, score)
+    counts = score_counts(usable_scores(scores, label, score, dedupe), label, score)
     run = _desc_running(counts)
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     agg = run.agg(
@@ -92,9 +92,10 @@ def _class_totals(counts: DataFrame):
                                  F.coalesce(F.sum("neg"), F.lit(0)).alias("n")))
 
 
-def roc_curve(scores: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def roc_curve(scores: DataFrame, label: str = "label", score: str = "score",
+              dedupe: bool = True) -> DataFrame:
     """False and true positive rates at every distinct score (score >= threshold), plus the origin."""
-    counts = score_counts(usable_scores(scores, label, score), label, score)
+    counts = score_counts(usable_scores(scores, label, score, dedupe), label, score)
     tot = _class_totals(counts)
     p, n = tot["p"], tot["n"]
     run = _desc_running(counts)
@@ -104,9 +105,10 @@ def roc_curve(scores: DataFrame, label: str = "label", score: str = "score") ->
     return origin.unionByName(run.select(F.col("score").alias("threshold"), fpr.alias("fpr"), tpr.alias("tpr")))
 
 
-def pr_curve(scores: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def pr_curve(scores: DataFrame, label: str = "label", score: str = "score",
+             dedupe: bool = True) -> DataFrame:
     """Precision and recall at every distinct score, with the prevalence as baseline."""
-    counts = score_counts(usable_scores(scores, label, score), label, score)
+    counts = score_counts(usable_scores(scores, label, score, dedupe), label, score)
     tot = _class_totals(counts)
     p, n = tot["p"], tot["n"]
     run = _desc_running(counts)
@@ -119,13 +121,13 @@ def pr_curve(scores: DataFrame, label: str = "label", score: str = "score") -> D
 
 
 def classification_report(scores: DataFrame, label: str = "label", score: str = "score",
-                          threshold: float = 0.5) -> DataFrame:
+                          threshold: float = 0.5, dedupe: bool = True) -> DataFrame:
     """Per-class precision, recall, F1 and support at ``threshold``, accuracy, macro and weighted means.
 
     Undefined ratios are 0.  The confusion counts are appended as rows
     'cm_<label>_<prediction>' with the count as support.
     """
-    rows = usable_scores(scores, label, score)
+    rows = usable_scores(scores, label, score, dedupe)
     y = F.col(label).cast("int")
     pred = (F.col(score) >= threshold).cast("int")
     cm = rows.agg(*[F.count_if((y == a) & (pred == b)).alias(f"c{a}{b}") for a in (0, 1) for b in (0, 1)])
@@ -155,9 +157,10 @@ def classification_report(scores: DataFrame, label: str = "label", score: str =
     return cm.select(F.inline(F.array(*out)))
 
 
-def majority_baseline(scores: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def majority_baseline(scores: DataFrame, label: str = "label", score: str = "score",
+                      dedupe: bool = True) -> DataFrame:
     """Always predict the most frequent class (1 on a tie): its accuracy, AUC 0.5 and n."""
-    rows = usable_scores(scores, label, score)
+    rows = usable_scores(scores, label, score, dedupe)
     y = F.col(label).cast("int")
     agg = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(y == 1).alias("_p"))
     maj = F.when(F.col("_p") * 2 >= F.col("n"), F.lit(1)).otherwise(F.lit(0))
@@ -189,7 +192,7 @@ def group_fairness(rows: DataFrame, group: str, label: str, score: str, k: int =
 def fairness_by_specialty(scores: DataFrame, k: int = 6, min_n: int = 50, label: str = "label",
                           score: str = "score", group: str = "specialty") -> DataFrame:
     """Size, retention and AUC of the largest specialties that are big enough and hold both classes."""
-    return group_fairness(usable_scores(scores, label, score), group, label, score, k, min_n)
+    return group_fairness(usable_scores(scores, label, score, dedupe), group, label, score, k, min_n)
 
 
 def flag_low_confidence(scores: DataFrame, min_auc: float = 0.70, k: int = 6, min_n: int = 50,
@@ -200,7 +203,7 @@ def flag_low_confidence(scores: DataFrame, min_auc: float = 0.70, k: int = 6, mi
     True below the bar, false at or above it, NULL when the specialty is not
     reported.  The report has at most ``k`` rows, so it is broadcast.
     """
-    rows = usable_scores(scores, label, score)
+    rows = usable_scores(scores, label, score, dedupe)
     report = fairness_by_specialty(scores, k, min_n, label, score, group).select(
         F.col("specialty").alias("_g"), (F.col("auc") < min_auc).alias("low_confidence"))
     joined = rows.join(F.broadcast(report), rows[group] == report["_g"], "left")

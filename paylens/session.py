@@ -12,13 +12,16 @@ def shared_dir(spark: SparkSession) -> str:
     be recovered from shared storage.  The setting is read from the session;
     it is never replaced here.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    current = sc.getCheckpointDir()
+    if not current:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path.rstrip("/")
+    return current.rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -29,3 +32,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (explanations, model calls, API pages)
+    call this first.  The package is zipped on the driver and distributed
+    with ``addPyFile``; where it is already installed on the executors the
+    zip is simply redundant.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import paylens
+
+    sc = spark.sparkContext
+    if getattr(sc, "_paylens_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(paylens.__file__))
+    fd, path = tempfile.mkstemp(prefix="paylens-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    sc._paylens_shipped = True
