@@ -94,8 +94,17 @@ def fit_retention_model(train: DataFrame, settings: ForestSettings = ForestSetti
     return RetentionModel(scaler, levels, forest)
 
 
-def _store_path(spark: SparkSession, source: str, settings: ForestSettings, tag: str) -> str:
-    digest = hashlib.sha1(f"{source}|{settings.key()}|{tag}".encode()).hexdigest()[:16]
+def fingerprint(df: DataFrame) -> str:
+    """Order-independent content digest of a table: row count and the sum of row hashes."""
+    r = df.agg(F.count(F.lit(1)).alias("n"),
+               F.sum(F.xxhash64(*[F.col(c) for c in df.columns]) % 1000000007).alias("h")).first()
+    return f"{r['n']}-{r['h']}"
+
+
+def _store_path(spark: SparkSession, source: str, settings: ForestSettings, tag: str,
+                features: DataFrame | None = None) -> str:
+    content = fingerprint(features) if features is not None else ""
+    digest = hashlib.sha1(f"{source}|{settings.key()}|{tag}|{content}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/paylens-models/{tag}-{digest}"
 
 
@@ -122,9 +131,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/params/_SUCCESS"))
 
 
-def holdout_model_path(spark: SparkSession, source: str, settings: ForestSettings = ForestSettings()) -> str:
-    """Where the holdout model fitted on the profiles of ``source`` is stored."""
-    return _store_path(spark, source, settings, "holdout")
+def holdout_model_path(features: DataFrame, source: str, settings: ForestSettings = ForestSettings()) -> str:
+    """Where the holdout model fitted on these profiles of ``source`` is stored."""
+    return _store_path(features.sparkSession, source, settings, "holdout", features)
 
 
 def holdout_model(features: DataFrame, source: str, settings: ForestSettings = ForestSettings(),
@@ -132,7 +141,7 @@ def holdout_model(features: DataFrame, source: str, settings: ForestSettings = F
     """The forest fitted on the stratified training split (stored and reused), and the split rows."""
     spark = features.sparkSession
     split = stratified_split(features, test_fraction, settings.seed)
-    path = holdout_model_path(spark, source, settings)
+    path = holdout_model_path(features, source, settings)
     if _exists(spark, path):
         model = load_model(spark, path)
     else:
@@ -199,7 +208,7 @@ def out_of_fold_scores(features: DataFrame, source: str, n_folds: int = 5,
     The scores are stored in the shared folder and reused.
     """
     spark = features.sparkSession
-    path = _store_path(spark, source, settings, f"oof{n_folds}")
+    path = _store_path(spark, source, settings, f"oof{n_folds}", features)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

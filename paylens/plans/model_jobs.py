@@ -76,7 +76,7 @@ def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
     profiles = _profiles(spark, base_dir)
     model, _ = forest.holdout_model(profiles, base_dir)
     sample = profiles.join(prep.explanation_sample(profiles), prep.ID, "left_semi")
-    path = forest.holdout_model_path(spark, base_dir)
+    path = forest.holdout_model_path(profiles, base_dir)
     return explain.shap_values(model, f"{path}/forest", sample)
 
 

@@ -204,3 +204,27 @@ def inactivity_churn(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def spend_drop_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.spend_drop_churn(_clean(spark, base_dir))
+
+
+# --- other sources ----------------------------------------------------------
+
+def bulk_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    from paylens.sources.bulk import bulk_payments as from_bulk
+
+    return from_bulk(load_table(spark, base_dir, "payments_bulk"))
+
+
+def bulk_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.quality_audit(cleaning.clean_payments(bulk_payments(spark, base_dir).drop("record_id")))
+
+
+def api_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    from paylens.sources.api_pages import api_page_records
+
+    return api_page_records(load_table(spark, base_dir, "api_pages"))
+
+
+def api_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    from paylens.sources.api_pages import api_payments as from_pages
+
+    return quality.quality_audit(cleaning.clean_payments(from_pages(load_table(spark, base_dir, "api_pages"))))
