@@ -56,11 +56,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     ``lo = floor(h)`` and ``hi = ceil(h)`` (0-based), as in pandas and NumPy.
 
     Returns one row per (group, p): the ``by`` columns, ``p`` and ``value``
-    (double).  Groups with no non-NULL value are absent.
+    (double).  NULL and NaN values are ignored; groups with no other value are absent.
     """
     by = list(by)
     probs = [float(p) for p in probs]
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    x = F.col(value).cast("double")
+    vals = df.where(x.isNotNull() & ~F.isnan(x)).select(*by, x.alias("_v"))
     # distinct values with their multiplicity: partial aggregation map-side,
     # shuffled on (group, value) so that a hot group is spread over tasks
     counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")) \
