@@ -190,21 +190,21 @@ def group_fairness(rows: DataFrame, group: str, label: str, score: str, k: int =
 
 
 def fairness_by_specialty(scores: DataFrame, k: int = 6, min_n: int = 50, label: str = "label",
-                          score: str = "score", group: str = "specialty") -> DataFrame:
+                          score: str = "score", group: str = "specialty", dedupe: bool = True) -> DataFrame:
     """Size, retention and AUC of the largest specialties that are big enough and hold both classes."""
     return group_fairness(usable_scores(scores, label, score, dedupe), group, label, score, k, min_n)
 
 
 def flag_low_confidence(scores: DataFrame, min_auc: float = 0.70, k: int = 6, min_n: int = 50,
                         label: str = "label", score: str = "score", group: str = "specialty",
-                        id_col: str = "profile_id") -> DataFrame:
+                        id_col: str = "profile_id", dedupe: bool = True) -> DataFrame:
     """Mark each scored row whose specialty is a reported group with AUC below ``min_auc``.
 
     True below the bar, false at or above it, NULL when the specialty is not
     reported.  The report has at most ``k`` rows, so it is broadcast.
     """
     rows = usable_scores(scores, label, score, dedupe)
-    report = fairness_by_specialty(scores, k, min_n, label, score, group).select(
+    report = fairness_by_specialty(scores, k, min_n, label, score, group, dedupe).select(
         F.col("specialty").alias("_g"), (F.col("auc") < min_auc).alias("low_confidence"))
     joined = rows.join(F.broadcast(report), rows[group] == report["_g"], "left")
     return joined.select(id_col, group, score, "low_confidence")

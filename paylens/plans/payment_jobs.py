@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import cleaning, cohorts, concentration, describe, features, quality
+from paylens.session import materialize
 from paylens.sources.tables import load_table, read_payments_raw
 
 
@@ -32,8 +33,13 @@ def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.cleaning_report(_raw(spark, base_dir))
 
 
+def _stored_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned payments written once (partitioned by year) for jobs that read them in several branches."""
+    return materialize(_clean(spark, base_dir), "clean-payments", partition_by=["program_year"])
+
+
 def hcp_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.build_hcp_features(_clean(spark, base_dir))
+    return features.build_hcp_features(_stored_clean(spark, base_dir))
 
 
 def retention_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- audits -----------------------------------------------------------------
 
 def quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_audit(_clean(spark, base_dir))
+    return quality.quality_audit(_stored_clean(spark, base_dir))
 
 
 def missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:

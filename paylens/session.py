@@ -62,3 +62,20 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(path)
     sc._paylens_shipped = True
+
+
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return the stored table.
+
+    Used before a plan that reads the same expensive input in several
+    branches: each branch then scans only the columns (and partitions) it
+    needs instead of recomputing the input's shuffles.
+    """
+    import uuid
+
+    path = f"{shared_dir(df.sparkSession)}/paylens-tables/{name}-{uuid.uuid4().hex}"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
