@@ -84,11 +84,20 @@ def duplicate_summary(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Every member of a group of rows equal on ``cols`` (default all), with the group size."""
+    """Every member of a group of rows equal on ``cols`` (default all, NULLs equal), with the group size.
+
+    Groups are counted with partial aggregation, so a group of copies holding
+    a large share of the table costs no more than any other.  When the group
+    covers every column its members are identical, so they are regenerated
+    from the count; otherwise the rows are joined back on the grouping columns.
+    """
     cols = cols or raw.columns
     counts = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
-    return raw.join(counts, on=[raw[c].eqNullSafe(counts[c]) for c in cols], how="inner") \
-        .select(*[raw[c] for c in raw.columns], "n_copies")
+    if set(cols) == set(raw.columns):
+        return counts.select(*raw.columns, "n_copies", F.explode(F.sequence(F.lit(1), F.col("n_copies"))).alias("_k")) \
+            .drop("_k")
+    joined = raw.join(counts, on=[raw[c].eqNullSafe(counts[c]) for c in cols], how="inner")
+    return joined.select(*[raw[c] for c in raw.columns], "n_copies")
 
 
 def spelling_variants(raw: DataFrame, column: str = CMS.payer) -> DataFrame:

@@ -444,3 +444,11 @@ SELECT program_year, nature_of_payment_or_transfer_of_value AS nature,
 FROM clean_payments WHERE program_year IS NOT NULL AND nature_of_payment_or_transfer_of_value IS NOT NULL
 GROUP BY 1, 2
 """)
+
+DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) OVER (PARTITION BY covered_recipient_profile_id, covered_recipient_type, recipient_state,
+       covered_recipient_specialty_1, applicable_manufacturer_or_applicable_gpo_making_payment_name,
+       total_amount_of_payment_usdollars, nature_of_payment_or_transfer_of_value, program_year, date_of_payment)::BIGINT
+       AS n_copies
+FROM payments_raw QUALIFY n_copies > 1
+"""

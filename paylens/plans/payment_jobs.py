@@ -68,6 +68,10 @@ def duplicate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_summary(_raw(spark, base_dir))
 
 
+def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_rows(_raw(spark, base_dir))
+
+
 def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.spelling_variants(_raw(spark, base_dir))
 

@@ -33,3 +33,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stack(*dfs: DataFrame) -> DataFrame:
+    """Union all of several tables, aligned by column name (missing columns become NULL)."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
