@@ -132,31 +132,48 @@ def forest_shap(x: np.ndarray, trees: list[tuple[np.ndarray, ...]]) -> tuple[np.
     return phi / len(trees), float(np.mean([expected_value(t) for t in trees]))
 
 
-def shap_values(model: RetentionModel, model_path: str, profiles: DataFrame) -> DataFrame:
-    """Long table (id, feature, value, base_value) of contributions for every profile row given."""
+def shap_values(model: RetentionModel, model_path: str, profiles: DataFrame, batch_rows: int = 512,
+                trees_per_task: int = 10) -> DataFrame:
+    """Long table (id, feature, value, base_value) of contributions for every profile row given.
+
+    TreeSHAP costs a walk over every node of a tree for each batch of rows,
+    almost independently of the batch size.  The work is therefore split into
+    (row batch, tree chunk) groups: rows are hashed into batches of about
+    ``batch_rows``, each batch is paired with chunks of ``trees_per_task``
+    trees, each group is explained by ``applyInPandas`` (a group holds one
+    batch of rows), and the partial values are summed per (id, feature).
+    """
     spark = profiles.sparkSession
     ship_package(spark)
     trees = forest_arrays(model, model_path)
     names = model.feature_names()
+    n_trees = len(trees)
+    chunks = -(-n_trees // trees_per_task)
+    base = float(np.mean([expected_value(t) for t in trees]))
     shared = spark.sparkContext.broadcast((trees, names))
     assembled = model.assemble(profiles).select(F.col(ID).alias("_id"), vector_to_array("features_vec").alias("_x"))
+    n_rows = assembled.count()
+    batches = max(1, -(-n_rows // batch_rows))
+    work = assembled.select("_id", "_x", F.pmod(F.xxhash64("_id"), F.lit(batches)).alias("_b"),
+                            F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_c"))
 
-    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def explain_group(pdf: pd.DataFrame) -> pd.DataFrame:
         forest, feature_names = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["_x"].to_numpy())
-            phi, base = forest_shap(x, forest)
-            yield pd.DataFrame({
-                ID: np.repeat(pdf["_id"].to_numpy(), len(feature_names)),
-                "feature": np.tile(np.array(feature_names, dtype=object), len(pdf)),
-                "value": phi.reshape(-1),
-                "base_value": base,
-            })
-
-    schema = f"{ID} string, feature string, value double, base_value double"
-    return assembled.mapInPandas(explain, schema)
+        c = int(pdf["_c"].iloc[0])
+        part = forest[c * trees_per_task:(c + 1) * trees_per_task]
+        x = np.stack(pdf["_x"].to_numpy())
+        phi = np.zeros_like(x, dtype=float)
+        for t in part:
+            tree_shap(x, t, phi)
+        return pd.DataFrame({
+            "_id": np.repeat(pdf["_id"].to_numpy(), len(feature_names)),
+            "feature": np.tile(np.array(feature_names, dtype=object), len(pdf)),
+            "_s": phi.reshape(-1),
+        })
+
+    partial = work.groupBy("_b", "_c").applyInPandas(explain_group, "_id string, feature string, _s double")
+    summed = partial.groupBy("_id", "feature").agg((F.sum("_s") / F.lit(float(n_trees))).alias("value"))
+    return summed.select(F.col("_id").alias(ID), "feature", "value", F.lit(base).alias("base_value"))
 
 
 def shap_mean_abs(values: DataFrame, k: int = 10) -> DataFrame:

@@ -44,9 +44,14 @@ class ForestSettings:
     seed: int = 0
     min_frequency: int = 20
     feature_subset: str = "sqrt"
+    # execution only (the fitted trees do not depend on them): cache each row's node id
+    # between levels and let one pass split more nodes
+    cache_node_ids: bool = True
+    max_memory_mb: int = 2048
 
     def key(self) -> str:
-        return json.dumps(asdict(self), sort_keys=True)
+        model_fields = {k: v for k, v in asdict(self).items() if k not in ("cache_node_ids", "max_memory_mb")}
+        return json.dumps(model_fields, sort_keys=True)
 
 
 @dataclass
@@ -88,7 +93,8 @@ def fit_retention_model(train: DataFrame, settings: ForestSettings = ForestSetti
     rf = RandomForestClassifier(
         featuresCol="features_vec", labelCol="label", weightCol="weight", numTrees=settings.num_trees,
         minInstancesPerNode=settings.min_instances_per_node, maxDepth=settings.max_depth,
-        maxBins=settings.max_bins, seed=settings.seed, featureSubsetStrategy=settings.feature_subset)
+        maxBins=settings.max_bins, seed=settings.seed, featureSubsetStrategy=settings.feature_subset,
+        cacheNodeIds=settings.cache_node_ids, maxMemoryInMB=settings.max_memory_mb, checkpointInterval=10)
     forest = rf.fit(data)
     train.unpersist()
     return RetentionModel(scaler, levels, forest)
