@@ -71,57 +71,83 @@ def expected_value(tree: tuple[np.ndarray, ...]) -> float:
     return float((cover[leaves] * value[leaves]).sum() / cover[0])
 
 
-def _unwound_weights(w, z, o, i):
-    """Path weights after removing element ``i`` (vectorised over rows)."""
-    l = len(w)
-    n = w[l - 1]
-    out = [wj.copy() for wj in w[: l - 1]]
+def _unwind(w: np.ndarray, z: np.ndarray, o: np.ndarray, i: int) -> np.ndarray:
+    """Path weights (L-1 x R) after removing element ``i`` from the path (L x R)."""
+    l = w.shape[0]
     oi, zi = o[i], z[i]
     nz = oi != 0
     safe_o = np.where(nz, oi, 1.0)
+    out = np.empty((l - 1, w.shape[1]))
+    n = w[l - 1]
     for j in range(l - 2, -1, -1):
-        t = out[j]
         with_one = n * l / ((j + 1) * safe_o)
-        with_zero = t * l / (zi * (l - (j + 1))) if zi != 0 else np.zeros_like(t)
+        with_zero = w[j] * l / (zi * (l - (j + 1))) if zi != 0 else np.zeros_like(n)
         out[j] = np.where(nz, with_one, with_zero)
-        n = np.where(nz, t - out[j] * zi * (l - (j + 1)) / l, n)
+        n = np.where(nz, w[j] - out[j] * zi * (l - (j + 1)) / l, n)
     return out
 
 
+def _unwound_sums(w: np.ndarray, z: np.ndarray, o: np.ndarray) -> np.ndarray:
+    """Sum of the unwound weights for every path element 1..L-1 at once ((L-1) x R)."""
+    l = w.shape[0]
+    oi = o[1:]                                    # (L-1) x R
+    zi = z[1:, None]                              # (L-1) x 1
+    nz = oi != 0
+    safe_o = np.where(nz, oi, 1.0)
+    safe_z = np.where(zi != 0, zi, 1.0)
+    total = np.zeros_like(oi, dtype=float)
+    n = np.broadcast_to(w[l - 1], oi.shape).copy()
+    for j in range(l - 2, -1, -1):
+        with_one = n * l / ((j + 1) * safe_o)
+        with_zero = np.where(zi != 0, w[j] * l / (safe_z * (l - (j + 1))), 0.0)
+        tmp = np.where(nz, with_one, with_zero)
+        total += tmp
+        n = np.where(nz, w[j] - tmp * zi * (l - (j + 1)) / l, n)
+    return total
+
+
 def tree_shap(x: np.ndarray, tree: tuple[np.ndarray, ...], phi: np.ndarray) -> None:
-    """Add one tree's path-dependent SHAP values for rows ``x`` (R x M) into ``phi`` (R x M)."""
+    """Add one tree's path-dependent SHAP values for rows ``x`` (R x M) into ``phi`` (R x M).
+
+    The path is held as arrays: feature ids ``d`` (L), zero fractions ``z``
+    (L), one fractions ``o`` (L x R) and weights ``w`` (L x R), so each node
+    costs a constant number of vector operations and each leaf O(L).
+    """
     left, right, feat, thr, cover, value = tree
     rows = x.shape[0]
 
     def recurse(j, d, z, o, w, pz, po, pi):
         l = len(d)
-        d = d + [pi]
-        z = z + [pz]
-        o = o + [po]
-        w = [wi.copy() for wi in w] + [np.ones(rows) if l == 0 else np.zeros(rows)]
-        for i in range(l - 1, -1, -1):
-            w[i + 1] = w[i + 1] + po * w[i] * (i + 1) / (l + 1)
-            w[i] = pz * w[i] * (l - i) / (l + 1)
+        d = np.append(d, pi)
+        z = np.append(z, pz)
+        o = np.vstack([o, po[None, :]])
+        ext = np.vstack([w, np.zeros((1, rows))])
+        k = np.arange(l + 1, dtype=float)[:, None]
+        shifted = np.vstack([np.zeros((1, rows)), ext[:-1]])
+        w = pz * ext * (l - k) / (l + 1) + po[None, :] * shifted * k / (l + 1)
+        if l == 0:
+            w[0] = 1.0
         if left[j] < 0:
-            for i in range(1, len(d)):
-                s = np.sum(_unwound_weights(w, z, o, i), axis=0)
-                phi[:, d[i]] += s * (o[i] - z[i]) * value[j]
+            if l > 0:
+                s = _unwound_sums(w, z, o)
+                phi[:, d[1:].astype(np.int64)] += (s * (o[1:] - z[1:, None]) * value[j]).T
             return
         f = feat[j]
         goes_left = (x[:, f] <= thr[j]).astype(float)
         iz, io = 1.0, np.ones(rows)
-        k = next((i for i in range(1, len(d)) if d[i] == f), None)
-        if k is not None:
-            iz, io = z[k], o[k]
-            w = _unwound_weights(w, z, o, k)
-            d = d[:k] + d[k + 1:]
-            z = z[:k] + z[k + 1:]
-            o = o[:k] + o[k + 1:]
+        hit = np.nonzero(d[1:] == f)[0]
+        if hit.size:
+            k0 = int(hit[0]) + 1
+            iz, io = z[k0], o[k0]
+            w = _unwind(w, z, o, k0)
+            d = np.delete(d, k0)
+            z = np.delete(z, k0)
+            o = np.delete(o, k0, axis=0)
         lc, rc = left[j], right[j]
         recurse(lc, d, z, o, w, iz * cover[lc] / cover[j], io * goes_left, f)
         recurse(rc, d, z, o, w, iz * cover[rc] / cover[j], io * (1.0 - goes_left), f)
 
-    recurse(0, [], [], [], [], 1.0, np.ones(rows), -1)
+    recurse(0, np.zeros(0), np.zeros(0), np.zeros((0, rows)), np.zeros((0, rows)), 1.0, np.ones(rows), -1)
 
 
 def forest_shap(x: np.ndarray, trees: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, float]:
