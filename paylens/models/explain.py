@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.models.forest import RetentionModel
@@ -27,16 +27,13 @@ from paylens.models.prep import ID
 from paylens.session import ship_package
 
 
-def forest_arrays(model: RetentionModel, path: str) -> list[tuple[np.ndarray, ...]]:
+def forest_arrays(model: RetentionModel | None, path: str) -> list[tuple[np.ndarray, ...]]:
     """Per tree: (left, right, feature, threshold, cover, value) arrays indexed by node id.
 
     ``path`` is where the forest is saved; cover is the weighted training
     count of each node and value the positive share of its leaf.
     """
-    spark = model.forest.sparkSession if hasattr(model.forest, "sparkSession") else None
-    from pyspark.sql import SparkSession
-
-    spark = spark or SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession()
     nodes = spark.read.parquet(f"{path}/data").select(
         "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.leftChild").alias("left"),
         F.col("nodeData.rightChild").alias("right"), F.col("nodeData.split.featureIndex").alias("feature"),
@@ -206,8 +203,6 @@ def shap_mean_abs(values: DataFrame, k: int = 10) -> DataFrame:
     """Mean |value| per feature over the explained rows; the ``k`` largest, ties by feature, ranked."""
     per = values.groupBy("feature").agg(F.avg(F.abs("value")).alias("mean_abs"))
     top = per.orderBy(F.desc("mean_abs"), F.asc("feature")).limit(k)
-    from pyspark.sql import Window
-
     # at most k rows
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_abs"), F.asc("feature")))
                           .cast("int"))

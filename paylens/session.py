@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+import zipfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,16 +47,10 @@ def ship_package(spark: SparkSession) -> None:
     with ``addPyFile``; where it is already installed on the executors the
     zip is simply redundant.
     """
-    import os
-    import tempfile
-    import zipfile
-
-    import paylens
-
     sc = spark.sparkContext
     if getattr(sc, "_paylens_shipped", False):
         return
-    root = os.path.dirname(os.path.abspath(paylens.__file__))
+    root = os.path.dirname(os.path.abspath(__file__))
     fd, path = tempfile.mkstemp(prefix="paylens-", suffix=".zip")
     os.close(fd)
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
@@ -71,8 +70,6 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     branches: each branch then scans only the columns (and partitions) it
     needs instead of recomputing the input's shuffles.
     """
-    import uuid
-
     path = f"{shared_dir(df.sparkSession)}/paylens-tables/{name}-{uuid.uuid4().hex}"
     writer = df.write.mode("overwrite")
     if partition_by:
