@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -222,10 +223,14 @@ def out_of_fold_scores(features: DataFrame, source: str, n_folds: int = 5,
         return spark.read.parquet(path)
     folds = stratified_folds(features, n_folds).select(ID, "fold")
     data = features.join(folds, ID).cache()
-    parts = []
-    for f in range(n_folds):
+
+    def fold_scores(f: int) -> DataFrame:
         model = fit_retention_model(data.where(F.col("fold") != f).drop("fold"), settings)
-        parts.append(model.score(data.where(F.col("fold") == f)).select(ID, "fold", "p_retained"))
+        return model.score(data.where(F.col("fold") == f)).select(ID, "fold", "p_retained")
+
+    # the fold fits are independent Spark jobs; submitting them together keeps the executors busy
+    with ThreadPoolExecutor(max_workers=n_folds) as pool:
+        parts = list(pool.map(fold_scores, range(n_folds)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

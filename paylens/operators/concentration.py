@@ -9,6 +9,8 @@ or are top-k selections.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +79,7 @@ def pareto_share(curve: DataFrame, threshold: float = 0.80) -> DataFrame:
 def top_fraction_share(curve: DataFrame, fraction: float = 0.10) -> DataFrame:
     """Percent of value held by the first ``floor(fraction * n)`` ids of the curve."""
     st = fitted_row(curve.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("grand")))
-    k = int(st["n"] * fraction // 1)
+    k = int(Decimal(str(fraction)) * st["n"] // 1)  # exact: 0.1 is not a binary fraction
     grand = float(st["grand"] or 0)
     top = curve.agg(F.coalesce(F.sum(F.when(F.col("rank") <= k, F.col("total"))), F.lit(0)).alias("_top"))
     pct = 100.0 * F.col("_top").cast("double") / F.lit(grand) if (k > 0 and grand != 0) else F.lit(0.0)
