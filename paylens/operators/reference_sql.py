@@ -452,3 +452,28 @@ SELECT *, count(*) OVER (PARTITION BY covered_recipient_profile_id, covered_reci
        AS n_copies
 FROM payments_raw QUALIFY n_copies > 1
 """
+
+
+def _script_clean_sql(source: str) -> str:
+    return f"""
+SELECT covered_recipient_profile_id, covered_recipient_type, recipient_state, covered_recipient_specialty_1,
+       {NAME_EXPR} AS applicable_manufacturer_or_applicable_gpo_making_payment_name,
+       {AMOUNT_EXPR} AS total_amount_of_payment_usdollars,
+       nature_of_payment_or_transfer_of_value,
+       {YEAR_EXPR} AS program_year,
+       {ROOT_EXPR} AS specialty
+FROM (SELECT DISTINCT covered_recipient_profile_id, covered_recipient_type, recipient_state,
+             covered_recipient_specialty_1, applicable_manufacturer_or_applicable_gpo_making_payment_name,
+             total_amount_of_payment_usdollars, nature_of_payment_or_transfer_of_value, program_year
+      FROM {source})
+WHERE covered_recipient_profile_id IS NOT NULL AND length(covered_recipient_profile_id) > 0
+"""
+
+
+# Cleaned payments, scripted order: eight columns, dedupe first, then typing and the id filter.
+CLEAN_PAYMENTS_SCRIPT_ORDER_SQL = _script_clean_sql("payments_raw")
+
+# Profiles of the single-state refresh: one state, scripted cleaning, the two program years.
+PREPARE_RETENTION_DATASET_SQL = _features_sql(
+    "SELECT * FROM (" + _script_clean_sql("(SELECT * FROM payments_raw WHERE recipient_state = 'WV')")
+    + ") WHERE program_year IN (2022, 2023)")
