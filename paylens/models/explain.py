@@ -85,22 +85,34 @@ def _unwind(w: np.ndarray, z: np.ndarray, o: np.ndarray, i: int) -> np.ndarray:
 
 
 def _unwound_sums(w: np.ndarray, z: np.ndarray, o: np.ndarray) -> np.ndarray:
-    """Sum of the unwound weights for every path element 1..L-1 at once ((L-1) x R)."""
+    """Sum of the unwound weights for every path element 1..L-1 at once ((L-1) x R).
+
+    One fractions are exactly 0 or 1 here (products of split indicators), so
+    for each element the unwound sum is a linear function of the path
+    weights whose coefficients depend only on its zero fraction: the
+    recurrence runs over an (L-1) x L coefficient array and a single matrix
+    product applies it to all rows.
+    """
     l = w.shape[0]
-    oi = o[1:]                                    # (L-1) x R
-    zi = z[1:, None]                              # (L-1) x 1
-    nz = oi != 0
-    safe_o = np.where(nz, oi, 1.0)
+    zi = z[1:]                                            # L-1
+    j = np.arange(l - 1)
+    # o = 1: n_{j-1} = w[j] - z c_j n_j with c_j = (l-j-1)/(j+1); total = sum_j l/(j+1) n_j
+    coef = np.zeros((l - 1, l))
+    b = np.zeros((l - 1, l))
+    b[:, l - 1] = 1.0
+    for step in range(l - 2, -1, -1):
+        coef += (l / (step + 1)) * b
+        c = (l - step - 1) / (step + 1)
+        nb = -(zi * c)[:, None] * b
+        nb[:, step] += 1.0
+        b = nb
+    total_one = coef @ w
+    # o = 0: total = sum_j w[j] * l / (z (l-j-1))
+    g = np.zeros(l)
+    g[: l - 1] = l / (l - j - 1)
     safe_z = np.where(zi != 0, zi, 1.0)
-    total = np.zeros_like(oi, dtype=float)
-    n = np.broadcast_to(w[l - 1], oi.shape).copy()
-    for j in range(l - 2, -1, -1):
-        with_one = n * l / ((j + 1) * safe_o)
-        with_zero = np.where(zi != 0, w[j] * l / (safe_z * (l - (j + 1))), 0.0)
-        tmp = np.where(nz, with_one, with_zero)
-        total += tmp
-        n = np.where(nz, w[j] - tmp * zi * (l - (j + 1)) / l, n)
-    return total
+    total_zero = np.where(zi[:, None] != 0, (g @ w)[None, :] / safe_z[:, None], 0.0)
+    return np.where(o[1:] != 0, total_one, total_zero)
 
 
 def tree_shap(x: np.ndarray, tree: tuple[np.ndarray, ...], phi: np.ndarray) -> None:
