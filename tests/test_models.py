@@ -139,3 +139,16 @@ def test_segments_are_lloyd_fixed_points(profiles):
     spend = profiles.select("covered_recipient_profile_id", "total_amount").toPandas().merge(pts[["covered_recipient_profile_id", "segment"]])
     means = spend.groupby("segment")["total_amount"].mean().to_numpy()
     assert np.all(np.diff(means) > 0)
+
+
+def test_kmeans_recovers_planted_clusters(spark):
+    rng = np.random.default_rng(11)
+    centres = rng.normal(scale=10.0, size=(4, len(segments.POINT_COLS)))
+    labels = np.repeat(np.arange(4), 60)
+    pts = centres[labels] + rng.normal(scale=0.3, size=(240, len(segments.POINT_COLS)))
+    pdf = pd.DataFrame(pts, columns=segments.POINT_COLS)
+    pdf.insert(0, "covered_recipient_profile_id", [f"p{i}" for i in range(240)])
+    got = segments.kmeans_segments(spark.createDataFrame(pdf), k=4, starts=3).toPandas()
+    got = got.set_index("covered_recipient_profile_id").loc[pdf["covered_recipient_profile_id"], "_seg"].to_numpy()
+    pairs = set(zip(labels, got))
+    assert len(pairs) == 4 and len({g for _, g in pairs}) == 4
