@@ -36,7 +36,7 @@ from paylens.session import shared_dir
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Forest settings; the defaults are the published model's (300 trees, 5 rows a leaf, balanced)."""
+    """Forest settings; by default 300 trees, at least 5 rows a leaf, balanced classes, seed 0."""
 
     num_trees: int = 300
     min_instances_per_node: int = 5

@@ -1,9 +1,10 @@
 """Payments from saved responses of the paged JSON API.
 
 A fetch of one (program year, state) slice is a run of pages in offset
-order.  The rules of the original paging loop are kept: the total comes from
-the run's first page, paging stops at the first empty page or once the total
-is reached, failed attempts are ignored and a page fetched twice counts once.
+order.  The saved pages are read with the paging rules of a fetch: the total
+comes from the run's first page, paging stops at the first empty page or once
+the total is reached, failed attempts are ignored and a page fetched twice
+counts once.
 """
 
 from __future__ import annotations
