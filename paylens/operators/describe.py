@@ -32,10 +32,23 @@ def top_values(df: DataFrame, column: str = CMS.nature, k: int = 6, normalise: b
     return top.select("value", F.col("count").alias("n")).withColumn("rank", F.row_number().over(w))
 
 
-def amount_describe(raw: DataFrame, cols: PaymentColumns = CMS) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max of valid amounts."""
+def _quantiles(df: DataFrame, value: str, probs: list[float], approx: bool, accuracy: int) -> dict:
+    """Exact interpolated percentiles, or a bounded-memory sketch's when ``approx``."""
+    if not approx:
+        return quantile_values(df, value, probs)
+    row = fitted_row(df.agg(F.percentile_approx(F.col(value).cast("double"), probs, accuracy).alias("q")))
+    return dict(zip(probs, row["q"] or [None] * len(probs)))
+
+
+def amount_describe(raw: DataFrame, cols: PaymentColumns = CMS, approx: bool = False,
+                    accuracy: int = 10000) -> DataFrame:
+    """Count, mean, sample std, min, interpolated quartiles and max of valid amounts.
+
+    With ``approx`` the quartiles come from ``percentile_approx`` (relative rank
+    error ``1 / accuracy``) instead of the exact distributed quantiles.
+    """
     a = with_amount(raw, cols).where(F.col("amount").isNotNull())
-    q = quantile_values(a, "amount", [0.25, 0.5, 0.75])
+    q = _quantiles(a, "amount", [0.25, 0.5, 0.75], approx, accuracy)
     x = F.col("amount").cast("double")
     return a.agg(
         F.count(F.lit(1)).alias("n"),
@@ -95,10 +108,11 @@ def _binned(values: DataFrame, lo: float | None, hi: float | None, bins: int) ->
 
 
 def clipped_histogram(raw: DataFrame, target: str = "amount", q: float = 0.99, bins: int = 50,
-                      cols: PaymentColumns = CMS) -> DataFrame:
+                      cols: PaymentColumns = CMS, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Histogram after capping values at their ``q``-th percentile (capped values are kept).
 
-    ``target`` is 'amount' (valid amounts) or 'activity' (rows per non-NULL id).
+    ``target`` is 'amount' (valid amounts) or 'activity' (rows per non-NULL id);
+    ``approx`` takes the cap from ``percentile_approx`` instead of the exact quantile.
     """
     if target == "amount":
         values = raw.select(parse_amount(F.col(cols.amount).cast("string")).cast("double").alias("v"))
@@ -107,7 +121,7 @@ def clipped_histogram(raw: DataFrame, target: str = "amount", q: float = 0.99, b
     else:
         raise ValueError("target must be 'amount' or 'activity'")
     values = values.where(F.col("v").isNotNull())
-    cap = quantile_values(values, "v", [q])[float(q)]
+    cap = _quantiles(values, "v", [float(q)], approx, accuracy)[float(q)]
     lo = fitted_row(values.agg(F.min("v").alias("lo")))["lo"]
     capped = values.select(F.least(F.col("v"), F.lit(cap).cast("double")).alias("v"))
     return _binned(capped, lo, cap, bins).select(F.lit(target).alias("target"), "*")

@@ -46,3 +46,12 @@ def test_lorenz_pareto_and_top_share(spark):
     assert concentration.pareto_share(curve).first().pct_entities == 50.0
     top = concentration.top_fraction_share(curve).first()
     assert (top.k, top.pct_value) == (0, 0.0)
+
+
+def test_approximate_describe_is_close(spark):
+    raw = _raw(spark, [str(v) for v in range(1, 1001)])
+    exact = describe.amount_describe(raw).first()
+    approx = describe.amount_describe(raw, approx=True).first()
+    assert abs(approx.p50 - exact.p50) <= 1.0 and abs(approx.p75 - exact.p75) <= 1.0
+    bins = describe.clipped_histogram(raw, "amount", approx=True).collect()
+    assert sum(r.n for r in bins) == 1000
