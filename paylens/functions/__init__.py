@@ -3,7 +3,6 @@
 from paylens.functions.columns import (
     hierarchy_leaf,
     hierarchy_root,
-    is_blank_or_null,
     normalize_name,
     parse_amount,
     parse_date,
@@ -14,7 +13,6 @@ from paylens.functions.columns import (
 __all__ = [
     "hierarchy_leaf",
     "hierarchy_root",
-    "is_blank_or_null",
     "normalize_name",
     "parse_amount",
     "parse_date",

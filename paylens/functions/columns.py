@@ -68,9 +68,3 @@ def hierarchy_leaf(c: ColumnOrName, sep: str = "|") -> Column:
 def normalize_name(c: ColumnOrName) -> Column:
     """Full Unicode upper case, then outer white space stripped; inner text is kept."""
     return strip_ws(F.upper(_col(c)))
-
-
-def is_blank_or_null(c: ColumnOrName) -> Column:
-    """True when the value is NULL or the empty string."""
-    c = _col(c)
-    return c.isNull() | (c == "")
