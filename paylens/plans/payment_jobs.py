@@ -226,7 +226,8 @@ def bulk_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bulk_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_audit(cleaning.clean_payments(bulk_payments(spark, base_dir).drop("record_id")))
+    clean = cleaning.clean_payments(bulk_payments(spark, base_dir).drop("record_id"))
+    return quality.quality_audit(materialize(clean, "clean-bulk", partition_by=["program_year"]))
 
 
 def api_payments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,4 +235,5 @@ def api_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def api_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_audit(cleaning.clean_payments(from_pages(load_table(spark, base_dir, "api_pages"))))
+    clean = cleaning.clean_payments(from_pages(load_table(spark, base_dir, "api_pages")))
+    return quality.quality_audit(materialize(clean, "clean-api", partition_by=["program_year"]))
