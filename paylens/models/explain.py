@@ -69,19 +69,28 @@ def expected_value(tree: tuple[np.ndarray, ...]) -> float:
 
 
 def _unwind(w: np.ndarray, z: np.ndarray, o: np.ndarray, i: int) -> np.ndarray:
-    """Path weights (L-1 x R) after removing element ``i`` from the path (L x R)."""
+    """Path weights (L-1 x R) after removing element ``i`` from the path (L x R).
+
+    One fractions are 0 or 1, so the weights for rows with ``o = 1`` are a
+    linear map of ``w`` (a short coefficient recurrence, then one matrix
+    product) and those with ``o = 0`` a scaling of ``w``.
+    """
     l = w.shape[0]
-    oi, zi = o[i], z[i]
-    nz = oi != 0
-    safe_o = np.where(nz, oi, 1.0)
-    out = np.empty((l - 1, w.shape[1]))
-    n = w[l - 1]
+    zi = float(z[i])
+    b = np.zeros(l)
+    b[l - 1] = 1.0
+    coef = np.zeros((l - 1, l))
     for j in range(l - 2, -1, -1):
-        with_one = n * l / ((j + 1) * safe_o)
-        with_zero = w[j] * l / (zi * (l - (j + 1))) if zi != 0 else np.zeros_like(n)
-        out[j] = np.where(nz, with_one, with_zero)
-        n = np.where(nz, w[j] - out[j] * zi * (l - (j + 1)) / l, n)
-    return out
+        coef[j] = b * (l / (j + 1))
+        b = -zi * ((l - j - 1) / (j + 1)) * b
+        b[j] += 1.0
+    with_one = coef @ w
+    if zi != 0:
+        scale = l / (zi * (l - np.arange(1, l)))
+        with_zero = w[: l - 1] * scale[:, None]
+    else:
+        with_zero = np.zeros((l - 1, w.shape[1]))
+    return np.where(o[i][None, :] != 0, with_one, with_zero)
 
 
 def _unwound_sums(w: np.ndarray, z: np.ndarray, o: np.ndarray) -> np.ndarray:
@@ -130,12 +139,14 @@ def tree_shap(x: np.ndarray, tree: tuple[np.ndarray, ...], phi: np.ndarray) -> N
         d = np.append(d, pi)
         z = np.append(z, pz)
         o = np.vstack([o, po[None, :]])
-        ext = np.vstack([w, np.zeros((1, rows))])
-        k = np.arange(l + 1, dtype=float)[:, None]
-        shifted = np.vstack([np.zeros((1, rows)), ext[:-1]])
-        w = pz * ext * (l - k) / (l + 1) + po[None, :] * shifted * k / (l + 1)
+        new = np.zeros((l + 1, rows))
         if l == 0:
-            w[0] = 1.0
+            new[0] = 1.0
+        else:
+            k = np.arange(l, dtype=float)
+            new[:l] = w * (pz * (l - k) / (l + 1))[:, None]
+            new[1:] += (w * ((k + 1) / (l + 1))[:, None]) * po[None, :]
+        w = new
         if left[j] < 0:
             if l > 0:
                 s = _unwound_sums(w, z, o)
