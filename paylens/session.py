@@ -43,21 +43,30 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per SparkContext).
 
     Jobs that run Python on executors (explanations, model calls, API pages)
-    call this first.  The package is zipped on the driver and distributed
-    with ``addPyFile``; where it is already installed on the executors the
-    zip is simply redundant.
+    call this first.  The package is zipped into the shared folder when that
+    folder is a filesystem path (otherwise next to the driver, from where
+    Spark's file server distributes it) and registered with ``addPyFile``;
+    where the package is already installed on the executors the zip is
+    simply redundant.
     """
     sc = spark.sparkContext
     if getattr(sc, "_paylens_shipped", False):
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    fd, path = tempfile.mkstemp(prefix="paylens-", suffix=".zip")
-    os.close(fd)
+    shared = shared_dir(spark)
+    local = shared[len("file:"):] if shared.startswith("file:") else (shared if "://" not in shared else None)
+    if local is not None:
+        folder = os.path.join(local, "paylens-pyfiles")
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, f"paylens-{uuid.uuid4().hex}.zip")
+    else:
+        fd, path = tempfile.mkstemp(prefix="paylens-", suffix=".zip")
+        os.close(fd)
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
-        for folder, _, files in os.walk(root):
+        for folder_name, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
+                    full = os.path.join(folder_name, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(path)
     sc._paylens_shipped = True
