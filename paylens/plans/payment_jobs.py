@@ -6,10 +6,12 @@ tables, and returns the job's result as a DataFrame (nothing is collected).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import cleaning, cohorts, concentration, describe, features, quality
-from paylens.session import materialize
+from paylens.session import materialize, shared_dir
 from paylens.sources.api_pages import api_page_records
 from paylens.sources.api_pages import api_payments as from_pages
 from paylens.sources.bulk import bulk_payments as from_bulk
@@ -45,6 +47,13 @@ def hcp_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.build_hcp_features(_stored_clean(spark, base_dir))
 
 
+def store_hcp_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the profiles, replace the stored ``hcp_features`` table in the shared folder, return it."""
+    digest = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
+    path = f"{shared_dir(spark)}/paylens-tables/hcp_features-{digest}"
+    return features.refresh_hcp_features(_stored_clean(spark, base_dir), path)
+
+
 def retention_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.retention_by_specialty(hcp_features(spark, base_dir))
 
