@@ -94,11 +94,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     inside = inside.withColumn("_vcum", F.sum("_c").over(wv))
     picked = located.join(inside, on=[*by, "_b"]).where(
         (F.col("_local") >= F.col("_vcum") - F.col("_c")) & (F.col("_local") < F.col("_vcum")))
-    out = picked.groupBy(*by, "_i").agg(
+    # with one probability, group on the groups alone so the result stays partitioned like them
+    keys = [*by, "_i"] if len(probs) > 1 else list(by)
+    out = picked.groupBy(*keys).agg(
         F.first("_h").alias("_h"),
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi"),
     )
+    if len(probs) == 1:
+        out = out.withColumn("_i", F.lit(0))
     frac = F.col("_h") - F.floor(F.col("_h"))
     interp = F.when(frac == 0, F.col("_lo")).otherwise(F.col("_lo") + frac * (F.col("_hi") - F.col("_lo")))
     p_col = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)
