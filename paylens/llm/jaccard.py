@@ -7,12 +7,13 @@ is lengthened by one or two entries, and as many more must be shared before a
 pair is verified (adaptive multi-match prefixes).  Frequencies come from a sketch of fixed
 size; they decide the cost, never the result.
 
-Documents with equal sets are one node.  A group of near copies is not compared
-pair by pair: each node is first verified against one other node of the
-prefixes it shares, and the components found so far are joined.  Only pairs in
-different components are candidates after that, until none is left.  So no link
-between two components is missed, and a large group costs as many comparisons
-as it has members.
+Documents with equal sets are one node.  The pairs of a group of near copies are
+never written out.  Each node first joins the group of one other node whose
+prefix it meets; a group's sets are compared together in one task, as one
+product of small matrices, and only the links that connect it leave the task.
+What remains are pairs of nodes in different groups and different components;
+those are listed and verified one by one.  So no link between two components is
+missed.
 
 Texts with fewer words than an n-gram have their whole word sequence as the one
 entry.  Texts without words and rows with a NULL key link with nothing.
@@ -34,8 +35,8 @@ from paylens.session import cut_lineage, ship_package
 SLOTS = 1 << 20
 SLICES = 64
 LONGEST_MATCH = 3
-STAR_ROUNDS = 3
-GROUP = 2000  # sets compared with one other in a task
+GROUP = 3000  # sets compared together in a task
+_COLUMNS = 2048
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
@@ -112,6 +113,46 @@ def _mark(docs: DataFrame, key: str, text: str, size: int, percent: int) -> Data
     return texts.map_texts(given, f"key {kind}, node long, n long, need int, entries array<bigint>", mark)
 
 
+def connecting(rows: list[np.ndarray], percent: int) -> np.ndarray:
+    """Component (position of its first member) of each of some sorted sets, linked where they are alike enough."""
+    m = len(rows)
+    size = np.array([len(r) for r in rows])
+    owner = np.repeat(np.arange(m), size)
+    entries, place, often = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    column = np.cumsum(often > 1) - 1  # an entry of one set only adds to no intersection
+    used = often[place] > 1
+    owner, place = owner[used], column[place[used]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    both = np.zeros((m, m), np.float32)
+    for start in range(0, int((often > 1).sum()), _COLUMNS):
+        a, b = np.searchsorted(place, (start, start + _COLUMNS))
+        block = np.zeros((m, _COLUMNS), np.float32)
+        block[owner[a:b], place[a:b] - start] = 1
+        both += block @ block.T
+    alike = 100 * both >= percent * (size[:, None] + size[None, :] - both)
+    label = np.full(m, -1)
+    for first in range(m):
+        if label[first] < 0:
+            label[first] = first
+            front = np.array([first])
+            while len(front):
+                front = np.flatnonzero(alike[front].any(0) & (label < 0))
+                label[front] = first
+    return label
+
+
+def _grouped_links(homes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the members of each group (``home``) as their similarities do."""
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
+        label = connecting([np.frombuffer(table["entries"][int(i)].as_py(), "<u8") for i in first], percent)
+        joined = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": nodes[label[joined]], "b": nodes[joined]})
+
+    return homes.join(sets, "node").groupBy("home").applyInArrow(compare, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are alike enough. ``a`` may occur in many pairs; its set is sent once for each ``GROUP``."""
     dealt = pairs.join(pairs.groupBy("a").agg(F.count(F.lit(1)).alias("of")), "a") \
@@ -156,38 +197,33 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5
     candidates = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text")).join(chosen, "key", "left_semi").select("text")
     sets = cut_lineage(texts.map_texts(candidates, "node long, entries binary", pack))
 
-    root = cut_lineage(shared.select("node", F.col("node").alias("root")).distinct())
-    links = None
-    tried = None
-    turn = 0
-    while True:
-        placed = shared.join(root, "node")
-        apart = placed.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        open_ = cut_lineage(placed.join(apart, "entry"))
-        if turn < STAR_ROUNDS:
-            hub = open_.groupBy("entry").agg(F.min(F.struct("root", "node")).alias("hub"))
-            pairs = open_.join(hub, "entry").where("root != hub.root").groupBy("node", F.col("hub.node").alias("a")).agg(F.count(F.lit(1)).alias("c")) \
-                .groupBy("node").agg(F.max_by("a", F.struct("c", "a")).alias("a")).select("a", F.col("node").alias("b"))
-        else:
-            x = open_.select("entry", F.col("node").alias("a"), F.col("root").alias("ra"), F.col("n").alias("na"), F.col("need").alias("ka"))
-            y = open_.select("entry", F.col("node").alias("b"), F.col("root").alias("rb"), F.col("n").alias("nb"), F.col("need").alias("kb"))
-            alike = (F.col("ra") < F.col("rb")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-            pairs = x.join(y, "entry").where(alike).groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"), F.first(F.least("ka", "kb")).alias("k")) \
-                .where("c >= k").select("a", "b")
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
-        if turn >= STAR_ROUNDS or not pairs.isEmpty():
-            good = cut_lineage(_verified(pairs, sets, percent))
-            links = good if links is None else links.unionAll(good)
-            tried = pairs if tried is None else tried.unionAll(pairs)
-            if not good.isEmpty():
-                root = cut_lineage(components.roots(links.unionAll(root.select(F.col("node").alias("a"), F.col("node").alias("b")))))
-        if turn >= STAR_ROUNDS:
-            break
-        turn += 1
-        if pairs.isEmpty():
-            turn = STAR_ROUNDS
+    # each node joins the group of the node it meets most often among the smallest of its entries
+    smallest = shared.groupBy("entry").agg(F.min("node").alias("hub"))
+    met = shared.join(smallest, "entry").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("c"))
+    joined = met.groupBy("node").agg(F.max_by("hub", F.struct(F.col("hub") != F.col("node"), "c", "hub")).alias("hub"))
+    sizes = joined.groupBy("hub").agg(F.count(F.lit(1)).alias("of"))
+    homes = joined.join(sizes, "hub").select("node", "hub", F.pmod(F.xxhash64("node"), F.ceil(F.col("of") / GROUP)).alias("part"))
+    homes = cut_lineage(homes.select("node", "hub", F.xxhash64("hub", "part").alias("home")))
+    # the hub itself is compared with every part of its group
+    with_hubs = homes.select("node", "home").unionAll(homes.select(F.col("hub").alias("node"), "home")).distinct()
+    links = cut_lineage(_grouped_links(with_hubs, sets, percent))
+    alone = homes.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    root = components.roots(links.unionAll(alone))
+
+    placed = shared.join(root, "node").join(homes.select("node", "home"), "node")
+    apart = placed.groupBy("entry").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), F.min("home").alias("h0"), F.max("home").alias("h1")) \
+        .where("r0 != r1 and h0 != h1").select("entry")
+    open_ = cut_lineage(placed.join(apart, "entry", "left_semi"))
+    x = open_.select("entry", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "home", "n", "need")])
+    y = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "home", "n", "need")])
+    alike = (F.col("root_a") < F.col("root_b")) & (F.col("home_a") != F.col("home_b")) \
+        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    pairs = cut_lineage(x.join(y, "entry").where(alike).groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+                        .agg(F.count(F.lit(1)).alias("c"), F.first(F.least("need_a", "need_b")).alias("need")).where("c >= need").select("a", "b"))
+    if not pairs.isEmpty():
+        more = cut_lineage(_verified(pairs, sets, percent))
+        if not more.isEmpty():
+            root = components.roots(links.unionAll(more).unionAll(alone))
     return _labelled(marked, root, key)
 
 
