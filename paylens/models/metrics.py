@@ -159,12 +159,12 @@ def classification_report(scores: DataFrame, label: str = "label", score: str =
 
 def majority_baseline(scores: DataFrame, label: str = "label", score: str = "score",
                       dedupe: bool = True) -> DataFrame:
-    """Always predict the most frequent class (1 on a tie): its accuracy, AUC 0.5 and n."""
+    """Always predict the most frequent class (1 on a tie): its accuracy (NULL without rows), AUC 0.5 and n."""
     rows = usable_scores(scores, label, score, dedupe)
     y = F.col(label).cast("int")
     agg = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(y == 1).alias("_p"))
     maj = F.when(F.col("_p") * 2 >= F.col("n"), F.lit(1)).otherwise(F.lit(0))
-    acc = F.when(maj == 1, F.col("_p")).otherwise(F.col("n") - F.col("_p")) / F.col("n")
+    acc = F.try_divide(F.when(maj == 1, F.col("_p")).otherwise(F.col("n") - F.col("_p")), F.col("n"))
     return agg.select(maj.cast("int").alias("majority_class"), acc.alias("accuracy"),
                       F.lit(0.5).alias("auc"), "n")
 

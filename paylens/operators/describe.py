@@ -65,7 +65,8 @@ def amount_skewness(raw: DataFrame, cols: PaymentColumns = CMS) -> DataFrame:
     x = parse_amount(F.col(cols.amount).cast("string")).cast("double")
     a = raw.select(x.alias("x")).where(F.col("x").isNotNull())
     n = F.count(F.lit(1))
-    adj = F.skewness("x") * F.sqrt(n * (n - 1)) / (n - 2)
+    size = n.cast("double")  # the product of two counts can leave the range of a long
+    adj = F.skewness("x") * F.sqrt(size * (size - 1)) / (size - 2)
     return a.agg(n.alias("n"), F.when((n >= 3) & (F.max("x") > F.min("x")), adj).alias("skew"))
 
 
