@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.llm import components, texts
@@ -34,6 +34,7 @@ from paylens.session import cut_lineage, ship_package
 
 SLOTS = 1 << 20
 SLICES = 64
+KEY_SLOTS = 1 << 22
 LONGEST_MATCH = 3
 GROUP = 3000  # sets compared together in a task
 _COLUMNS = 2048
@@ -80,6 +81,11 @@ def frequencies(docs: DataFrame, text: str, size: int) -> np.ndarray:
     return out
 
 
+def node_of(found: np.ndarray) -> int:
+    """Hash of a set, whatever the order of its entries."""
+    return int(texts.mix(texts.mix(found).sum(keepdims=True)).view(np.int64)[0])
+
+
 def prefix(found: np.ndarray, seen: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The set's entries to index, and how many of them a partner must share."""
     n = len(found)
@@ -100,7 +106,7 @@ def _mark(docs: DataFrame, key: str, text: str, size: int, percent: int) -> Data
     def mark(batch: pa.RecordBatch) -> pa.RecordBatch:
         node, n, need, kept = [], [], [], []
         for found in _sets(batch.column(1), size):
-            node.append(int(texts.mix(texts.mix(found).sum(keepdims=True)).view(np.int64)[0]) if len(found) else None)
+            node.append(node_of(found) if len(found) else None)
             n.append(len(found))
             entries, match = prefix(found, shared.value, percent) if len(found) else (found, 0)
             need.append(match)
@@ -174,6 +180,33 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return left.groupBy("a", "part").cogroup(right.groupBy("hub", "share")).applyInArrow(compare, "a long, b long")
 
 
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_SLOTS))
+
+
+def _sets_of(docs: DataFrame, key: str, text: str, size: int, keys: DataFrame) -> DataFrame:
+    """``node`` and packed set of the documents with these keys, and of a few others.
+
+    The keys travel as a bitmap of fixed size, so texts are not shuffled.  Keys
+    that share a bit with a wanted one add sets that nothing asks for.
+    """
+    bits = keys.select(_slot(F.col("key")).alias("slot")).groupBy(F.floor(F.col("slot") / 32).alias("i")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).toPandas()  # at most KEY_SLOTS / 32 rows
+    table = np.zeros(KEY_SLOTS // 32, np.uint32)
+    table[bits["i"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    wanted = docs.sparkSession.sparkContext.broadcast(table)
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        slot = batch.column(0).to_numpy()
+        hit = wanted.value[slot // 32] >> (slot % 32).astype(np.uint32) & 1 == 1
+        found = [f for f in _sets(batch.column(1).filter(pa.array(hit)), size) if len(f)]
+        return pa.RecordBatch.from_arrays([pa.array([node_of(f) for f in found], pa.int64()), pa.array([f.tobytes() for f in found], pa.binary())],
+                                          names=["node", "entries"])
+
+    given = docs.where(F.col(f"`{key}`").isNotNull()).select(_slot(F.col(f"`{key}`")).alias("slot"), F.col(f"`{text}`").cast("string").alias("text"))
+    return texts.map_texts(given, "node long, entries binary", pack)
+
+
 def link(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -182,20 +215,16 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5
     smallest key that links lead to.
     """
     marked = cut_lineage(_mark(docs, key, text, size, percent))
-    nodes = marked.where("key is not null and n > 0").groupBy("node").agg(
-        F.min("key").alias("key"), F.first("n").alias("n"), F.first("need").alias("need"), F.first("entries").alias("entries"))
-    entries = nodes.select("node", "key", "n", "need", F.explode("entries").alias("entry"))
-    common = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("entry")
-    shared = cut_lineage(entries.join(common, "entry", "left_semi"))
-    chosen = shared.select("key").distinct()
-
-    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = list(_sets(batch.column(0), size))
-        return pa.RecordBatch.from_arrays([pa.array([int(texts.mix(texts.mix(f).sum(keepdims=True)).view(np.int64)[0]) for f in found], pa.int64()),
-                                           pa.array([f.tobytes() for f in found], pa.binary())], names=["node", "entries"])
-
-    candidates = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text")).join(chosen, "key", "left_semi").select("text")
-    sets = cut_lineage(texts.map_texts(candidates, "node long, entries binary", pack))
+    # entries that two different nodes hold; all other entries are dropped where they are sorted together
+    every = Window.partitionBy("entry")
+    met = (marked.where("key is not null and n > 0").select("node", F.explode("entries").alias("entry"))
+           .withColumns({"low": F.min("node").over(every), "high": F.max("node").over(every)})
+           .where("low != high").select("entry", "node").distinct())
+    meeting = cut_lineage(met)
+    facts = marked.where("key is not null and n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("need").alias("need"))
+    chosen = cut_lineage(facts.join(meeting.select("node").distinct(), "node"))
+    shared = cut_lineage(meeting.join(chosen.select("node", "n", "need"), "node"))
+    sets = cut_lineage(_sets_of(docs, key, text, size, chosen.select("key")))
 
     # each node joins the group of the node it meets most often among the smallest of its entries
     smallest = shared.groupBy("entry").agg(F.min("node").alias("hub"))
