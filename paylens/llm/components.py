@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.session import cut_lineage
+from paylens.session import materialize
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -15,15 +15,15 @@ def roots(links: DataFrame) -> DataFrame:
     these steps to their end, which at least halves the components that still
     have links.  A self-link keeps a node in the result.
     """
-    edges = cut_lineage(links.select("a", "b").unionAll(links.select("b", "a")).distinct())
-    found = cut_lineage(edges.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct())
+    edges = materialize(links.select("a", "b").unionAll(links.select("b", "a")).distinct(), "links")
+    found = materialize(edges.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct(), "roots")
     while True:
-        hung = cut_lineage(edges.where("b < a").groupBy("a").agg(F.min("b").alias("b")))
+        hung = materialize(edges.where("b < a").groupBy("a").agg(F.min("b").alias("b")), "steps")
         if hung.isEmpty():
             return found
         while True:
             up = hung.alias("x").join(hung.select(F.col("a").alias("b"), F.col("b").alias("top")), "b", "left")
-            hung = cut_lineage(up.select("a", F.coalesce("top", "b").alias("b"), F.col("top").isNotNull().alias("moved")))
+            hung = materialize(up.select("a", F.coalesce("top", "b").alias("b"), F.col("top").isNotNull().alias("moved")), "steps")
             if hung.where("moved").isEmpty():
                 break
             hung = hung.drop("moved")
@@ -32,5 +32,5 @@ def roots(links: DataFrame) -> DataFrame:
         def moved(df: DataFrame, column: str) -> DataFrame:
             return df.join(step, df[column] == step["_from"], "left").withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
 
-        found = cut_lineage(moved(found, "root"))
-        edges = cut_lineage(moved(moved(edges, "a"), "b").where("a != b").distinct())
+        found = materialize(moved(found, "root"), "roots")
+        edges = materialize(moved(moved(edges, "a"), "b").where("a != b").distinct(), "links")

@@ -9,12 +9,17 @@ size; they decide the cost, never the result.
 
 Documents with equal sets are one node.  The pairs of a group of near copies are
 never written out.  Each node first joins the group of one other node whose
-prefix it meets; a group's sets are compared together in one task, as one
+prefix it meets; a group's members are compared together in one task, as one
 product of small matrices, and only the links that connect it leave the task.
 What remains are pairs of nodes in different groups and different components;
 those are listed and verified one by one.  So no link between two components is
 missed.
 
+Most documents that meet only share a passage.  Bitmaps of the parity of their
+entries tell them apart before any set is moved: two bitmaps never differ in
+more bits than the sets differ in entries (bitmap filter), so no similar pair is
+turned away.
+
 Texts with fewer words than an n-gram have their whole word sequence as the one
 entry.  Texts without words and rows with a NULL key link with nothing.
 Repeated rows are copies of each other.
@@ -30,14 +35,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.llm import components, texts
-from paylens.session import cut_lineage, ship_package
+from paylens.session import materialize, ship_package
 
 SLOTS = 1 << 20
 SLICES = 64
 KEY_SLOTS = 1 << 22
 LONGEST_MATCH = 3
 GROUP = 3000  # sets compared together in a task
+BITS = 1024  # parity bits of a set
+BRIEF = 4  # the same bits folded into so many 64-bit numbers
 _COLUMNS = 2048
+_BRIEFS = [f"brief{i}" for i in range(BRIEF)]
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
@@ -98,25 +106,57 @@ def prefix(found: np.ndarray, seen: np.ndarray, percent: int) -> tuple[np.ndarra
     return found[order[:least + match - 1]], match
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """For each of ``BITS`` slots, whether an odd number of entries falls into it."""
+    return (np.bincount((found & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1).astype(np.uint8)
+
+
 def _mark(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Key, node (hash of the set), size of the set, prefix and needed matches of each row."""
+    """Key, node (hash of the set), size of the set, prefix, needed matches and parity bits of each row."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies(docs, text, size))
     given = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
 
     def mark(batch: pa.RecordBatch) -> pa.RecordBatch:
-        node, n, need, kept = [], [], [], []
+        node, n, need, kept, bits, brief = [], [], [], [], [], []
         for found in _sets(batch.column(1), size):
             node.append(node_of(found) if len(found) else None)
             n.append(len(found))
             entries, match = prefix(found, shared.value, percent) if len(found) else (found, 0)
             need.append(match)
             kept.append(entries.view(np.int64))
+            odd = parities(found)
+            bits.append(np.packbits(odd).tobytes())
+            brief.append(np.packbits(np.bitwise_xor.reduce(odd.reshape(-1, 64 * BRIEF))).view(np.int64))
         lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)], dtype=np.int32), np.concatenate(kept) if kept else np.empty(0, np.int64))
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(node, pa.int64()), pa.array(n, pa.int64()), pa.array(need, pa.int32()), lists],
-                                          names=["key", "node", "n", "need", "entries"])
+        folded = np.array(brief, np.int64).reshape(-1, BRIEF)
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(node, pa.int64()), pa.array(n, pa.int64()), pa.array(need, pa.int32()), lists,
+                                           pa.array(bits, pa.binary()), *[pa.array(folded[:, i]) for i in range(BRIEF)]],
+                                          names=["key", "node", "n", "need", "entries", "bits", *_BRIEFS])
 
     kind = docs.schema[key].dataType.simpleString()
-    return texts.map_texts(given, f"key {kind}, node long, n long, need int, entries array<bigint>", mark)
+    return texts.map_texts(given, f"key {kind}, node long, n long, need int, entries array<bigint>, bits binary, {', '.join(f'{b} long' for b in _BRIEFS)}", mark)
+
+
+def _labels(alike: np.ndarray) -> np.ndarray:
+    """Component (position of its first member) of each row of a square matrix of links."""
+    label = np.full(len(alike), -1)
+    for first in range(len(alike)):
+        if label[first] < 0:
+            label[first] = first
+            front = np.array([first])
+            while len(front):
+                front = np.flatnonzero(alike[front].any(0) & (label < 0))
+                label[front] = first
+    return label
+
+
+def screened(bits: list[bytes], size: np.ndarray, percent: int) -> np.ndarray:
+    """Components of some sets, linked where their parity bits and sizes let them be alike enough."""
+    odd = np.unpackbits(np.frombuffer(b"".join(bits), np.uint8)).reshape(len(bits), BITS).astype(np.float32)
+    ones = odd.sum(1)
+    differ = ones[:, None] + ones[None, :] - 2 * (odd @ odd.T)
+    return _labels((differ * (100 + percent) <= (100 - percent) * (size[:, None] + size[None, :]))
+                   & (100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size)))
 
 
 def connecting(rows: list[np.ndarray], percent: int) -> np.ndarray:
@@ -137,26 +177,28 @@ def connecting(rows: list[np.ndarray], percent: int) -> np.ndarray:
         block[owner[a:b], place[a:b] - start] = 1
         both += block @ block.T
     alike = 100 * both >= percent * (size[:, None] + size[None, :] - both)
-    label = np.full(m, -1)
-    for first in range(m):
-        if label[first] < 0:
-            label[first] = first
-            front = np.array([first])
-            while len(front):
-                front = np.flatnonzero(alike[front].any(0) & (label < 0))
-                label[front] = first
-    return label
+    return _labels(alike)
 
 
-def _grouped_links(homes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the members of each group (``home``) as their similarities do."""
+def _candidate_groups(homes: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``home`` and ``label`` of the members of each group that may have a partner in it."""
+    def screen(table: pa.Table) -> pa.Table:
+        label = screened(table["bits"].to_pylist(), table["n"].to_numpy(), percent)
+        found, often = np.unique(label, return_counts=True)
+        return table.select(["node", "home"]).append_column("label", pa.array(label)).filter(pa.array(np.isin(label, found[often > 1])))
+
+    return homes.join(facts.select("node", "n", "bits"), "node").groupBy("home").applyInArrow(screen, "node long, home long, label long")
+
+
+def _grouped_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the members of each group (``home``, ``label``) as their similarities do."""
     def compare(table: pa.Table) -> pa.Table:
         nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
         label = connecting([np.frombuffer(table["entries"][int(i)].as_py(), "<u8") for i in first], percent)
         joined = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": nodes[label[joined]], "b": nodes[joined]})
 
-    return homes.join(sets, "node").groupBy("home").applyInArrow(compare, "a long, b long")
+    return groups.join(sets, "node").groupBy("home", "label").applyInArrow(compare, "a long, b long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -214,48 +256,56 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5
     similarity of at least ``percent`` hundredths; ``component_id`` is the
     smallest key that links lead to.
     """
-    marked = cut_lineage(_mark(docs, key, text, size, percent))
+    marked = materialize(_mark(docs, key, text, size, percent), "ngram-prefixes")
+    present = marked.where("key is not null and n > 0")
     # entries that two different nodes hold; all other entries are dropped where they are sorted together
     every = Window.partitionBy("entry")
-    met = (marked.where("key is not null and n > 0").select("node", F.explode("entries").alias("entry"))
-           .withColumns({"low": F.min("node").over(every), "high": F.max("node").over(every)})
-           .where("low != high").select("entry", "node").distinct())
-    meeting = cut_lineage(met)
-    facts = marked.where("key is not null and n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("need").alias("need"))
-    chosen = cut_lineage(facts.join(meeting.select("node").distinct(), "node"))
-    shared = cut_lineage(meeting.join(chosen.select("node", "n", "need"), "node"))
-    sets = cut_lineage(_sets_of(docs, key, text, size, chosen.select("key")))
+    meeting = materialize(present.select("node", F.explode("entries").alias("entry"))
+                          .withColumns({"hub": F.min("node").over(every), "high": F.max("node").over(every)})
+                          .where("hub != high").select("entry", "node", "hub").distinct(), "ngram-meetings")
 
     # each node joins the group of the node it meets most often among the smallest of its entries
-    smallest = shared.groupBy("entry").agg(F.min("node").alias("hub"))
-    met = shared.join(smallest, "entry").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("c"))
+    met = meeting.groupBy("node", "hub").agg(F.count(F.lit(1)).alias("c"))
     joined = met.groupBy("node").agg(F.max_by("hub", F.struct(F.col("hub") != F.col("node"), "c", "hub")).alias("hub"))
     sizes = joined.groupBy("hub").agg(F.count(F.lit(1)).alias("of"))
     homes = joined.join(sizes, "hub").select("node", "hub", F.pmod(F.xxhash64("node"), F.ceil(F.col("of") / GROUP)).alias("part"))
-    homes = cut_lineage(homes.select("node", "hub", F.xxhash64("hub", "part").alias("home")))
+    homes = materialize(homes.select("node", "hub", F.xxhash64("hub", "part").alias("home")), "ngram-homes")
+    facts = present.groupBy("node").agg(F.min("key").alias("key"), *[F.first(c).alias(c) for c in ("n", "need", "bits", *_BRIEFS)])
+    facts = materialize(facts.join(homes.select("node"), "node", "left_semi"), "ngram-nodes")
     # the hub itself is compared with every part of its group
     with_hubs = homes.select("node", "home").unionAll(homes.select(F.col("hub").alias("node"), "home")).distinct()
-    links = cut_lineage(_grouped_links(with_hubs, sets, percent))
-    alone = homes.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    root = components.roots(links.unionAll(alone))
+    groups = materialize(_candidate_groups(with_hubs, facts, percent), "ngram-groups")
+    sets = _sets_of(docs, key, text, size, facts.join(groups, "node", "left_semi"))
+    links = materialize(_grouped_links(groups, sets, percent), "ngram-links")
+    root = components.roots(links)
 
-    placed = shared.join(root, "node").join(homes.select("node", "home"), "node")
+    placed = meeting.select("entry", "node").join(homes.select("node", "home"), "node").join(root, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = placed.groupBy("entry").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), F.min("home").alias("h0"), F.max("home").alias("h1")) \
         .where("r0 != r1 and h0 != h1").select("entry")
-    open_ = cut_lineage(placed.join(apart, "entry", "left_semi"))
-    x = open_.select("entry", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "home", "n", "need")])
-    y = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "home", "n", "need")])
-    alike = (F.col("root_a") < F.col("root_b")) & (F.col("home_a") != F.col("home_b")) \
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    pairs = cut_lineage(x.join(y, "entry").where(alike).groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-                        .agg(F.count(F.lit(1)).alias("c"), F.first(F.least("need_a", "need_b")).alias("need")).where("c >= need").select("a", "b"))
+    pairs = materialize(_pairs_apart(placed.join(apart, "entry", "left_semi").join(facts.drop("key", "bits"), "node"), percent), "ngram-pairs")
     if not pairs.isEmpty():
-        more = cut_lineage(_verified(pairs, sets, percent))
+        asked = pairs.select(F.col("a").alias("node")).unionAll(pairs.select(F.col("b").alias("node")))
+        sets = materialize(_sets_of(docs, key, text, size, facts.join(asked, "node", "left_semi")), "ngram-sets")
+        more = materialize(_verified(pairs, sets, percent), "ngram-links")
         if not more.isEmpty():
-            root = components.roots(links.unionAll(more).unionAll(alone))
+            root = components.roots(links.unionAll(more))
     return _labelled(marked, root, key)
 
 
+def _pairs_apart(open_: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes in different groups and components that share enough entries and may be alike enough."""
+    carried = ("node", "root", "home", "n", "need", *_BRIEFS)
+    x = open_.select("entry", *[F.col(c).alias(f"{c}_a") for c in carried])
+    y = open_.select("entry", *[F.col(c).alias(f"{c}_b") for c in carried])
+    differ = sum((F.bit_count(F.col(f"{b}_a").bitwiseXOR(F.col(f"{b}_b"))) for b in _BRIEFS), F.lit(0))
+    alike = (F.col("root_a") < F.col("root_b")) & (F.col("home_a") != F.col("home_b")) \
+        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) \
+        & (differ * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    same = x["entry"] == y["entry"]
+    return x.join(y, same & alike).groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")) \
+        .agg(F.count(F.lit(1)).alias("c"), F.first(F.least("need_a", "need_b")).alias("need")).where("c >= need").select("a", "b")
+
+
 def _labelled(marked: DataFrame, root: DataFrame, key: str) -> DataFrame:
     first = marked.where("key is not null and n > 0").groupBy("node").agg(F.min("key").alias("first")).join(root, "node", "left")
     lowest = first.groupBy(F.coalesce("root", "node").alias("root")).agg(F.min("first").alias("component"))
