@@ -10,8 +10,12 @@ A document holds few distinct terms, so at most ``1 / LEAST`` times their mean
 number can be in the lexicon.  It travels as a bitmap of hashed terms of fixed
 size.  Everything is an expression or a DataFrame operation.
 
-A text without lexicon terms has one hash of all its terms instead.  NULL reads
-as empty.  Equal texts have equal fingerprints.
+A text of which the lexicon holds next to nothing, such as a member of a very
+large group of near copies, is hashed over the same subsets of all its terms.
+Between ``POOR`` and ``RICH`` (shares of its terms in the lexicon) one subset
+after the other changes over, so that a small edit never changes them all.  NULL
+reads as empty; a text without terms has a single hash.  Equal texts have equal
+fingerprints.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from paylens.llm import texts
 
 LEAST, MOST = 0.005, 0.2
+POOR, RICH = 0.1, 0.25
 SUBSETS = 64
 SLOTS = 1 << 20  # bits of the lexicon's bitmap
 _WORD = 62  # bits used of each number
@@ -52,10 +57,7 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST, most: flo
 
 
 def fingerprint(text: Column, known: Column) -> Column:
-    """One hash for each lexicon subset (NULL where the text has no term of it).
-
-    A text without any lexicon term gets a single hash of all its terms.
-    """
+    """One hash for each subset of terms (NULL where the text has no term of it)."""
     def in_lexicon(term: Column) -> Column:
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), _slot(term) % _WORD)
         return F.get(known, F.floor(_slot(term) / _WORD).cast("int")).bitwiseAND(bit) != 0
@@ -64,9 +66,13 @@ def fingerprint(text: Column, known: Column) -> Column:
         return F.xxhash64(values).bitwiseAND(F.lit(0xFFFFFFFF))
 
     def hashes(both: Column) -> Column:
+        def used(i: Column) -> Column:
+            poor = F.size(both["kept"]) < F.size(both["every"]) * (F.lit(POOR) + i * F.lit((RICH - POOR) / SUBSETS))
+            return F.when(poor, both["every"]).otherwise(both["kept"])
+
         parts = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)),
-                            lambda i: F.filter(both["kept"], lambda t: F.pmod(t, F.lit(SUBSETS)) == i))
-        return F.when(F.size(both["kept"]) == 0, F.array(short(both["every"]))).otherwise(
+                            lambda i: F.filter(used(i), lambda t: F.pmod(t, F.lit(SUBSETS)) == i))
+        return F.when(F.size(both["every"]) == 0, F.array(short(both["every"]))).otherwise(
             F.transform(parts, lambda p: F.when(F.size(p) > 0, short(p))))
 
     # a transform over one element computes its terms once for all uses

@@ -83,6 +83,24 @@ def test_next_rows_and_edited_texts(spark, sf0001):
         assert prints.setdefault(text, got[key].fingerprint) == got[key].fingerprint
 
 
+def test_near_copies_in_a_large_group_stay_alike(spark):
+    rng = np.random.default_rng(3)
+    # invented words; a third of the texts are one text with four of its 200 words changed
+    words = np.array([f"w{i}" for i in range(3000)])
+    template = rng.choice(words, 200, replace=False)
+    rows = [" ".join(rng.choice(words, 200)) for _ in range(400)]
+    for _ in range(200):
+        copy = template.copy()
+        copy[rng.choice(200, 4, replace=False)] = rng.choice(words, 4)
+        rows.append(" ".join(copy))
+    docs = spark.createDataFrame([*enumerate(rows)], "id long, text string")
+    prints = docs.withColumn("hashes", fingerprints.fingerprint(F.col("text"), fingerprints.lexicon(docs)))
+    whole = prints.where("id = 400").select(F.col("hashes").alias("first"))
+    alike = prints.crossJoin(whole).select("id", fingerprints.likeness(F.col("hashes"), F.col("first")).alias("near"))
+    assert alike.where("id >= 400").agg(F.min("near")).first()[0] > 0.6
+    assert alike.where("id < 400").agg(F.max("near")).first()[0] < 0.2
+
+
 def test_next_of_odd_keys(spark):
     df = spark.createDataFrame([(None, "n"), (5, "b"), (5, "a"), (-2, None), (9, "z")], "k long, text string")
     got = sorted(((r.k, r.text, r.next.text) for r in fingerprints.with_next(df, "k", ["text"]).collect()), key=str)
