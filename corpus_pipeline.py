@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paylens.llm import bpe, jaccard, language, mixing, texts, toxicity
 from paylens.session import materialize
 
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_FIT = 1.0  # nats a word; texts of learned languages have about 3 to 6, others mostly less than 1
 
 
 def _apart(docs: DataFrame) -> DataFrame:
@@ -37,9 +37,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep documents with a recognised main language."""
-    found = language.identify(_apart(docs), language.fit(docs.where(~language.held_out())))
-    return _together(found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)), docs)
+    """Keep documents whose words fit known languages, be it one or several."""
+    found = language.identify(_apart(docs), language.fit(docs.where(~language.held_out())), keep_fit=True)
+    return _together(found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("fit") >= LEAST_LANGUAGE_FIT)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -42,10 +42,12 @@ for _low, _high, _script in ((65, 90, 1), (97, 122, 1), (0xC3, 0xCA, 1), (0xCD,
 
 @dataclass
 class LanguageModel:
-    """``scores``: feature bucket x language; ``uses``: script x language. Its size depends on the languages only."""
+    """``scores``: feature bucket x language, relative to their mean, which ``common`` holds against pure chance;
+    ``uses``: script x language. Its size depends on the languages only."""
 
     names: list[str]
     scores: np.ndarray
+    common: np.ndarray
     uses: np.ndarray
 
 
@@ -71,8 +73,9 @@ def model_from_counts(names: list[str], table: np.ndarray) -> LanguageModel:
     """``table``: feature or script key x language."""
     seen, scripts = table[:BUCKETS], table[BUCKETS:]
     scores = np.log((seen + 0.5) / (seen.sum(0) + 0.5 * BUCKETS))
-    scores -= scores.mean(1, keepdims=True) if names else 0
-    return LanguageModel(names, scores.astype(np.float32), scripts > 0.01 * scripts.sum(0))
+    mean = scores.mean(1) if names else np.zeros(BUCKETS)
+    scores -= mean[:, None]
+    return LanguageModel(names, scores.astype(np.float32), (mean + np.log(BUCKETS)).astype(np.float32), scripts > 0.01 * scripts.sum(0))
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = 1000,
@@ -163,23 +166,38 @@ def label_words(model: LanguageModel, data: np.ndarray, bounds: np.ndarray, pena
     return words, labels, sure
 
 
+def fit_of_texts(model: LanguageModel, data: np.ndarray, words: texts.Pieces, labels: np.ndarray) -> np.ndarray:
+    """Mean log-likelihood of each text's words in the languages of their spans, against pure chance.
+
+    Words of a learned language consist of features that are frequent in it, so
+    the mean is well above 0, however many languages a text has.
+    """
+    buckets, script = _features(words, data)
+    gain = sum(model.scores[row, labels] + model.common[row] for row in buckets) / len(buckets)
+    lettered, n = script > 0, len(words.at) - 1
+    count = np.bincount(words.text[lettered], minlength=n)
+    return np.bincount(words.text[lettered], gain[lettered], n) / np.maximum(count, 1)
+
+
 SPANS = "array<struct<first: bigint, last: bigint, lang: string>>"
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = SWITCH) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = SWITCH,
+             keep_fit: bool = False) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``spans`` (word positions and language of each span).
 
     ``score`` is the share of words in the named language times the posterior
-    of that language for the whole text.  Existing columns of these names are
+    of that language for the whole text.  ``keep_fit`` adds ``fit``: how well the
+    words fit the languages of their spans (see ``fit_of_texts``).  Existing columns of these names are
     replaced; all others stay.
     """
-    added = {"lang_pred", "score", "spans"}
+    added = {"lang_pred", "score", "spans", *(["fit"] if keep_fit else [])}
     rest = [c for c in docs.columns if c not in added]
     value = F.col(f"`{text}`").cast("string")
     given = docs.select(*[F.col(f"`{c}`") for c in rest],
                         F.when(F.coalesce(value.rlike(r"\p{L}"), F.lit(False)), value).alias("_text"))
     schema = given.select(*given.columns[:-1], F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"),
-                          F.lit(None).cast(SPANS).alias("spans")).schema
+                          F.lit(None).cast(SPANS).alias("spans"), *([F.lit(0.0).alias("fit")] if keep_fit else [])).schema
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch):
@@ -187,11 +205,13 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
         names = pa.array([*model.names, UNKNOWN])
         for i, j, data, bounds in texts.chunks(column):
             n_texts, known = j - i, len(model.names)
-            label, score = np.full(n_texts, known), np.zeros(n_texts)
+            label, score, fits = np.full(n_texts, known), np.zeros(n_texts), np.zeros(n_texts)
             first = last = which = np.empty(0, np.int64)
             at = np.zeros(n_texts + 1, np.int64)
             if known and len(data):
                 words, labels, sure = label_words(model, data, bounds, penalty)
+                if keep_fit:
+                    fits = fit_of_texts(model, data, words, labels)
                 counts = np.bincount(words.text * known + labels, minlength=n_texts * known).reshape(n_texts, known)
                 full = counts.sum(1) > 0
                 label[full] = counts.argmax(1)[full]
@@ -203,7 +223,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
             spans = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.StructArray.from_arrays(
                 [pa.array(first, pa.int64()), pa.array(last, pa.int64()), names.take(pa.array(which, pa.int64()))], ["first", "last", "lang"]))
             yield pa.RecordBatch.from_arrays([*[c.slice(i, n_texts) for c in batch.columns[:-1]], names.take(pa.array(label)),
-                                              pa.array(np.where(label < known, score, 0.0)), spans], names=[*rest, "lang_pred", "score", "spans"])
+                                              pa.array(np.where(label < known, score, 0.0)), spans, *([pa.array(fits)] if keep_fit else [])],
+                                             names=schema.names)
 
     return texts.map_texts(given, schema, work)
 

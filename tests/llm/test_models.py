@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paylens.llm import language, toxicity
 
 ODD = [(None, None), (1, ""), (2, " \n"), (3, "123 ###"), (4, "the and of " * 30000), (4, "the"), (4, "the")]
@@ -30,6 +31,20 @@ def test_language_spans_and_odd_rows(spark, sf001):
     assert {r.lang_pred for r in language.identify(df, language.fit(docs.limit(0))).collect()} == {"und"}
 
 
+def test_texts_of_several_known_languages_stay(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    long = docs.where("length(text) > 3000").groupBy("lang").agg(F.min("text").alias("text"))
+    words = {r.lang: r.text.split() for r in long.collect()}
+    # made up for the test: several languages in one text, and words of none
+    several = " ".join(" ".join(words[name][:100]) for name in sorted(words)[:3])
+    none = "xqzv wkjq zzxk qvwp jxkq vbqz kwxz pqjv " * 10
+    extra = spark.createDataFrame([(-1, several, None), (-2, none, None), (-3, "Ωψξ ζηθ φχψ " * 20, None), (-4, "12 34", None)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.unionAll(extra), sf001).select("doc_id").collect()}
+    assert kept & {-1, -2, -3, -4} == {-1}
+    lettered = {r.doc_id for r in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+    assert lettered <= kept
+
+
 def test_toxicity_of_unseen_documents(spark, sf001):
     docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), toxicity.labels(spark, sf001)
     model = toxicity.fit(docs, labels, ~toxicity.held_out())
