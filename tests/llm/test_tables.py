@@ -48,6 +48,30 @@ def test_sample_meets_target_shares(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("driver_cells", [50_000, 0])
+def test_rare_values_have_their_own_targets(spark, monkeypatch, driver_cells):
+    monkeypatch.setattr(mixing, "DRIVER_CELLS", driver_cells)
+    # 60 sources, the even ones three times as large; one document in a hundred is in a rare language
+    rows = [(i, "a b c d", f"s{i % 120 // 2 * 2 if i % 4 else i % 120 // 2 * 2 + 1}", "xx" if i % 101 == 0 else "en") for i in range(24000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    before = {r.source: r["count"] for r in docs.groupBy("source").count().collect()}
+    got = mixing.mix(docs, {"source": 0.0, "lang": {"en": 0.98, "xx": 0.02}}).cache()
+    counts = {r.source: r["count"] for r in got.groupBy("source").count().collect()}
+    mean = sum(counts.values()) / len(counts)
+    assert len(before) >= 60 and max(before.values()) > 1.9 * min(before.values()) and counts.keys() == before.keys()
+    assert all(abs(n - mean) < 5 * mean ** 0.5 for n in counts.values())
+    assert abs(got.where("lang = 'xx'").count() / got.count() - 0.02) < 0.006
+
+
+def test_exponents_that_contradict_each_other_give_way():
+    # each language has one source only
+    tokens, own = np.array([900.0, 100.0]), np.array([0, 1])
+    fitted = mixing.rake(tokens, [own, own], [np.array([0.5, 0.5]), np.array([0.8, 0.2])], giving=[True, True])
+    assert 0.2 < fitted[1] / fitted.sum() < 0.5
+    fitted = mixing.rake(tokens, [own, own], [np.array([0.5, 0.5]), np.array([0.8, 0.2])], giving=[False, True])
+    assert np.allclose(fitted, 0.5, atol=1e-4)
+
+
 def judged(url, rules):
     m = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
     host, path = ("".join(c.lower() if c.isascii() else c for c in m[1]), m[2]) if m else ("", "")
