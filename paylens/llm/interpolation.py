@@ -31,7 +31,6 @@ from paylens.session import cut_lineage, ship_package
 
 BLOCK_BYTES = 8 << 20
 LEAST_BLOCKS = 16
-HELD_OUT_BLOCKS = 8  # the weights are learned on every eighth block
 STEPS = 4  # steps an octave when probabilities are grouped for learning the weights
 _END, _PAIR = np.uint64(0x5851F42D4C957F2D), np.uint64(0xA0761D6478BD642F)
 
@@ -171,8 +170,7 @@ def score(docs: DataFrame, trained: Column, key: str = "doc_id", text: str = "te
         code, n = np.unique((context[used].astype(np.int64) << 32) | (-steps[0][used] << 16) | -steps[1][used], return_counts=True)
         return pa.table({"context": code >> 32, "two": -(code >> 16 & 0xFFFF), "one": -(code & 0xFFFF), "n": n})
 
-    held = F.col("block") % HELD_OUT_BLOCKS == 0
-    counted = _with_answers(dealt.where(held), answers.where(held), groups, "context long, two long, one long, n long")
+    counted = _with_answers(dealt.select("block", "text", "trained"), answers.where("block >= 0"), groups, "context long, two long, one long, n long")
     # classes and steps bound the number of rows, whatever the size of the corpus
     weights = learn_weights(counted.groupBy("context", "two", "one").agg(F.sum("n").alias("n")).toPandas(), uniform)
 

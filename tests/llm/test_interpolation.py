@@ -45,3 +45,12 @@ def test_held_out_texts_are_likelier_than_under_single_counts(spark, sf001):
 
 def test_empty_table(spark):
     assert interpolation.score(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
+
+
+def test_weights_are_learned_from_every_text(spark, monkeypatch):
+    learn, seen = interpolation.learn_weights, []
+    monkeypatch.setattr(interpolation, "learn_weights", lambda groups, uniform: seen.append(groups["n"].sum()) or learn(groups, uniform))
+    docs = spark.createDataFrame([(i, "a b c " * (i + 1)) for i in range(5)], "doc_id long, text string")
+    assert interpolation.score(docs, F.col("doc_id") != 4).count() == 5
+    # words and end marks of the four texts learned from
+    assert seen == [3 * (1 + 2 + 3 + 4) + 4]
