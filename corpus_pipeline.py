@@ -45,14 +45,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares four fifths of its five-word n-grams.
 
-    Rows without an id stay; of rows with the same id one stays.
+    Rows are told apart by a number of their own, so ids may be missing or used more than once.
     """
-    groups = jaccard.link(docs.select("doc_id", "text"), size=5, percent=80)
-    surplus = groups.where("component_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(surplus, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
-    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionAll(kept.where("doc_id is null"))
+    rows = materialize(_apart(docs).withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard.link(rows.select("_row", "text"), key="_row", size=5, percent=80)
+    # rows with an id come before those without
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    first = rows.select("_row", F.col("_rest.doc_id").alias("doc_id")).join(groups, "_row") \
+        .groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first._row").alias("_row"))
+    return _together(rows.join(first, "_row", "left_semi"), docs)
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
