@@ -14,6 +14,9 @@ whitespace and lower-case normaliser, a pattern that cuts texts into words, and
 a byte-level alphabet.  Ids and decoded texts equal those of the ``tokenizers``
 library (without added special tokens, padding or truncation).
 
+Python's Unicode tables may be of another version than the library's.  Texts
+with characters on which they differ are lower-cased and cut by the library.
+
 NULL and empty texts encode to no ids and decode to an empty text.
 """
 
@@ -21,18 +24,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from paylens.llm import texts
 
-CACHED_WORDS = 600_000
+CACHED_BYTES = 96 << 20  # of remembered pieces and their ids, by worker
+CACHED_PAIRS = 500_000  # of neighbouring tokens
+PART_BYTES = 1 << 20  # texts that are encoded together
 _FINAL = 0x4000  # a symbol that ends a word is its character moved up by this
 _NEVER = 1 << 60
 # runs of anything but Unicode white space
@@ -46,6 +54,19 @@ def _byte_alphabet() -> list[str]:
     return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
+def _disputed(library: Tokenizer) -> str:
+    """Ranges, as in a character class, of code points on which Python's Unicode tables and the library's may differ.
+
+    These are the ones that Python does not know, and marks that the library sorts otherwise.
+    """
+    def moved(c: str) -> bool:
+        return any(library.normalizer.normalize_str(x) != unicodedata.normalize("NFC", x).lower() for x in (f"x{c}\u0301", f"x\u0301{c}", f"x{c}\u0334"))
+
+    odd = [unicodedata.category(c) == "Cn" or unicodedata.combining(c) > 0 and moved(c) for c in map(chr, range(0x110000))]
+    edges = np.flatnonzero(np.diff(odd, prepend=False, append=False)).tolist()
+    return "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2], edges[1::2]))
+
+
 class Vocabulary:
     """Tokens, merge ranks and splitting rules of one tokenizer file."""
 
@@ -58,6 +79,9 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.pattern = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.names = {i: t for t, i in (model["vocab"] | self.special).items()}
+        # the library's splitting rules without its tokens
+        self.rules = json.dumps(parsed | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None})
+        self.disputed = _disputed(Tokenizer.from_str(self.rules))
 
         def symbols(token: str) -> str:
             if not token.endswith(suffix):
@@ -82,6 +106,9 @@ class Vocabulary:
     def _prepare(self) -> None:
         self._apart: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
+        self._held = 0
+        self._odd = re.compile(f"[{self.disputed}]")
+        self._library = Tokenizer.from_str(self.rules)
         self._split = regex.compile(f"(?:{self.pattern})|\n")
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._bytes = str.maketrans({chr(b): c for b, c in enumerate(_byte_alphabet()) if b != 10})
@@ -170,20 +197,35 @@ class Vocabulary:
             before = word
         return out
 
-    def _learn(self, pieces: Sequence[str]) -> None:
-        """Encode unseen pieces (runs without white space) and remember their packed ids."""
+    def _cut(self, pieces: Sequence[str]) -> list[list[str]]:
+        """The words of each piece in byte-level symbols."""
         # one pass over all pieces, a newline after each; then the same in byte-level symbols
         cut = self._split.findall("\n".join(pieces) + "\n")
         symbols = "\r".join(cut).encode().decode("latin-1").translate(self._bytes | {13: "\r"}).split("\r")
-        words = [w if w == "\n" else w[:-1] + chr(ord(w[-1]) + _FINAL) for w in symbols]
-        found = self.encode_words(set(words) - {"\n"})
-        row, ends = [], iter(pieces)
-        for w in words:
-            if w == "\n":
-                self._known[next(ends)] = b"".join(row)
-                row = []
-            else:
-                row.append(found[w])
+        ends = [i for i, w in enumerate(symbols) if w == "\n"]
+        return [symbols[a + 1:b] for a, b in zip([-1, *ends], ends)]
+
+    def _cut_by_library(self, piece: str) -> list[str]:
+        return [w for w, _ in self._library.pre_tokenizer.pre_tokenize_str(piece)]
+
+    def _learn(self, pieces: Sequence[str]) -> None:
+        """Encode unseen pieces (runs without white space) and remember their packed ids."""
+        odd = {p for p in pieces if not p.isascii() and self._odd.search(p)}
+        plain = [p for p in pieces if p not in odd]
+        rows = {p: self._cut_by_library(p) for p in odd} | (dict(zip(plain, self._cut(plain))) if plain else {})
+        final = {w: w[:-1] + chr(ord(w[-1]) + _FINAL) for row in rows.values() for w in row}
+        found = self.encode_words(set(final.values()))
+        for piece, row in rows.items():
+            self._known[piece] = ids = b"".join([found[final[w]] for w in row])
+            self._held += 2 * len(piece) + len(ids) + 180  # of which 180 for two objects and their entry
+
+    def _normal(self, text: str) -> str:
+        if text.isascii():
+            return text.lower()
+        if self._odd.search("".join(set(text))):
+            return self._library.normalizer.normalize_str(text)
+        # a capital sigma becomes the plain small one wherever it stands, unlike in str.lower
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def encode(self, batch: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -195,11 +237,13 @@ class Vocabulary:
             for i, part in enumerate(parts):
                 if i % 2:
                     row.append(self.special[part].to_bytes(4, "little"))
-                else:  # a capital sigma becomes the plain small one wherever it stands, unlike in str.lower
-                    row += _PIECES.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+                else:
+                    row += _PIECES.findall(self._normal(part))
             rows.append(row)
-        if len(self._known) > CACHED_WORDS:
+        if self._held > CACHED_BYTES:
             self._known.clear()
+            self._held = 0
+        if len(self._apart) > CACHED_PAIRS:
             self._apart.clear()
         known = self._known
         new = {p for row in rows for p in row if p not in known and isinstance(p, str)}
@@ -218,27 +262,30 @@ def read_vocabulary(path: str) -> Vocabulary:
         return Vocabulary(f.read())
 
 
-def _with_column(df: DataFrame, vocabulary: Vocabulary, source: str, out: str, kind: str, work) -> DataFrame:
-    """Add column ``out``, computed by ``work(vocabulary, values)`` from column ``source`` of each batch."""
+def _with_columns(df: DataFrame, vocabulary: Vocabulary, source: str, outs: dict[str, str], work) -> DataFrame:
+    """Add columns ``outs`` (name and type), computed by ``work(vocabulary, values)`` from column ``source`` of each batch."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    rest = [c for c in df.columns if c != out]
-    given = df.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{source}`").alias("_given"))
-    schema = given.select(*given.columns[:-1], F.lit(None).cast(kind).alias(out)).schema
-    arrow = pa.binary() if kind == "binary" else pa.string()
+    rest = [c for c in df.columns if c not in outs]
+    # one struct holds all other columns, so that names cannot clash
+    given = df.select(F.struct(F.lit(0), *[F.col(f"`{c}`") for c in rest]).alias("rest"), F.col(f"`{source}`").alias("value"))
+    places = [f"out{i}" for i in range(len(outs))]
+    schema = given.select("rest", *[F.lit(None).cast(kind).alias(p) for p, kind in zip(places, outs.values())]).schema
+    kinds = [pa.binary() if kind == "binary" else pa.string() for kind in outs.values()]
 
     def run(batch: pa.RecordBatch):
-        # about a megabyte at a time, so that long texts do not add up
-        column, at = batch.column(len(rest)), 0
-        sizes = np.cumsum([len(x) if x is not None else 0 for x in column.to_pylist()]) if len(column) else []
-        while at < len(column):
+        # a part at a time, so that long texts do not add up
+        value, at = batch.column(1), 0
+        sizes = pc.fill_null(pc.binary_length(value), 0).to_numpy(zero_copy_only=False).cumsum()
+        while at < len(value):
             below = sizes[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(sizes, below + (1 << 20))))
+            end = max(at + 1, int(np.searchsorted(sizes, below + PART_BYTES)))
             part = batch.slice(at, end - at)
-            done = pa.array(work(shared.value, part.column(len(rest)).to_pylist()), arrow)
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], done], names=[*rest, out])
+            done = work(shared.value, part.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, done, kinds)], names=["rest", *places])
             at = end
 
-    return texts.map_texts(given, schema, run)
+    made = texts.map_texts(given, schema, run)
+    return made.select(*[F.col(f"rest.`{c}`") for c in rest], *[F.col(p).alias(out) for p, out in zip(places, outs)])
 
 
 def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "ids") -> DataFrame:
@@ -246,12 +293,21 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str =
 
     A column that already has the name ``out`` is replaced; all others stay.
     """
-    return _with_column(df, vocabulary, text, out, "binary", lambda v, values: v.encode(values))
+    return _with_columns(df, vocabulary, text, {out: "binary"}, lambda v, values: [v.encode(values)])
 
 
 def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """Add string column ``out``: the text that packed ``ids`` stand for (NULL reads as no ids)."""
-    return _with_column(df, vocabulary, ids, out, "string", lambda v, values: [v.decode(x or b"") for x in values])
+    return _with_columns(df, vocabulary, ids, {out: "string"}, lambda v, values: [[v.decode(x or b"") for x in values]])
+
+
+def round_trip(df: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "ids", back: str = "decoded") -> DataFrame:
+    """Add both the ids of ``text`` and the text that they decode to, in one pass with one vocabulary per worker."""
+    def work(v: Vocabulary, values: list[str | None]) -> list[list]:
+        ids = v.encode(values)
+        return [ids, [v.decode(x) for x in ids]]
+
+    return _with_columns(df, vocabulary, text, {out: "binary", back: "string"}, work)
 
 
 def vocabulary_path() -> str:
@@ -260,8 +316,7 @@ def vocabulary_path() -> str:
 
 def encoded_digests(docs: DataFrame, path: str) -> DataFrame:
     """Encode and decode every text; keep the ids' number and a digest of both directions."""
-    vocabulary = read_vocabulary(path)
-    both = decode(encode(docs.select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
+    both = round_trip(docs.select("doc_id", "text"), read_vocabulary(path))
     return both.select("doc_id", F.expr("cast(octet_length(ids) / 4 as bigint)").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -38,12 +38,20 @@ def test_odd_texts_equal_the_library(vocabulary, library):
     same(vocabulary, library, ODD)
 
 
-# unassigned code points are left out: libraries differ in the Unicode version they know
-ASSIGNED = st.characters(exclude_categories=["Cn", "Co", "Cs"])
+def test_every_character_equals_the_library(vocabulary, library):
+    """Also those that are newer than Python's tables."""
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    rows = [" ".join(f"a{c}b 1{c}2 .{c}. {c}\u0301" for c in points[i:i + 100]) for i in range(0, len(points), 100)]
+    wants = library.encode_batch(rows, add_special_tokens=False)
+    for text, want, ids in zip(rows, wants, vocabulary.encode(rows)):
+        assert np.frombuffer(ids, "<u4").tolist() == want.ids, text
+
+
+CHARACTERS = st.characters(exclude_categories=["Cs"])
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.one_of(st.text(alphabet=ASSIGNED, max_size=40), st.text(alphabet="aehinorst' ", max_size=80)), max_size=5))
+@given(st.lists(st.one_of(st.text(alphabet=CHARACTERS, max_size=40), st.text(alphabet="aehinorst' ", max_size=80)), max_size=5))
 def test_random_texts_equal_the_library(vocabulary, library, rows):
     same(vocabulary, library, rows)
 
@@ -62,7 +70,9 @@ def test_table_text_round_trip(spark, sf0001, vocabulary, library):
 
 
 def test_columns_pass_through(spark, vocabulary):
-    df = spark.createDataFrame([(None, "a b", "old", 1.5), (2, None, None, None)], "doc_id long, text string, ids string, _x double")
+    df = spark.createDataFrame([(None, "a b", "old", 1.5, "g"), (2, None, None, None, None)], "doc_id long, text string, ids string, _x double, _given string")
     got = bpe.encode(df, vocabulary).orderBy("_x").collect()
     assert [(r.doc_id, r.text, len(r.ids), r._x) for r in got] == [(2, None, 0, None), (None, "a b", 8, 1.5)]
     assert bpe.encode(df.limit(0), vocabulary).count() == 0
+    both = bpe.round_trip(df.withColumnRenamed("_x", "rest"), vocabulary)
+    assert both.columns == ["doc_id", "text", "rest", "_given", "ids", "decoded"] and both.where("doc_id is null").first().decoded == "a</w> b</w>"
