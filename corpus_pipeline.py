@@ -63,8 +63,7 @@ def sample_mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of each document, packed as little-endian unsigned 32-bit integers, and a digest of the text they decode to."""
-    vocabulary = bpe.read_vocabulary(bpe.vocabulary_path())
-    both = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
+    both = bpe.round_trip(docs.select("doc_id", "text"), bpe.read_vocabulary(bpe.vocabulary_path()))
     return both.select("doc_id", F.expr("cast(octet_length(ids) / 4 as bigint)").alias("n_tokens"), "ids",
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
