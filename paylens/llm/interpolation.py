@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm import texts
-from paylens.session import cut_lineage, ship_package
+from paylens.session import cut_lineage, released_shuffles, ship_package
 
 BLOCK_BYTES = 8 << 20
 LEAST_BLOCKS = 16
@@ -200,5 +200,6 @@ def held_out() -> Column:
 
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document, by a model of six of seven folds."""
-    scored = score(texts.documents(spark, base_dir), ~held_out())
+    with released_shuffles(spark):
+        scored = score(texts.documents(spark, base_dir), ~held_out())
     return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
