@@ -95,10 +95,11 @@ def fit(vectors: DataFrame, vector: str, components: int = COMPONENTS) -> Whiten
     values, directions = np.linalg.eigh((covariance + covariance.T) / 2)
     values, directions = values[::-1], directions[:, ::-1]
     used = int((values[:components] > max(values[0], 0) * LEAST_SPREAD).sum())
+    whitening = directions[:, :used] / np.sqrt(values[:used])
+    error = np.abs(scatter(project(matrix, whitening)) / n - np.eye(used)).max() if used else None
+    matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
     if not used:
         return nothing
-    whitening = directions[:, :used] / np.sqrt(values[:used])
-    error = np.abs(scatter(project(matrix, whitening)) / n - np.eye(used)).max()
     return Whitening(n, sums, whitening, (values[:used] / np.trace(covariance)).tolist(), float(error))
 
 
