@@ -16,7 +16,7 @@ def ran(spark, tmp_path_factory):
     iso = answer.isolated_view_session(view, f"{base}/view")
 
     def run(*statements, cap=None):
-        out = {s: o for s, o, _ in answer.run_statements(iso, list(statements), f"{base}/results", cap)}
+        out = {o.sql: o.outcome for o in answer.run_statements(iso, list(statements), f"{base}/results", cap)}
         return out, lambda s: [json.loads(r.row) for r in spark.read.parquet(f"{base}/results/statement_id={answer._statement_id(s)}").orderBy("position").collect()]
 
     yield run
@@ -26,7 +26,12 @@ def ran(spark, tmp_path_factory):
 @pytest.mark.parametrize("statement", [
     "SELECT * FROM private_table", "SELECT * FROM range(5)", "SELECT no_such_function(id) FROM private_table",
     "SELECT (SELECT max(id) FROM private_table) FROM paiements", "SELECT 1 FROM paiements WHERE montant IN (SELECT id FROM spark_catalog.default.private_table)",
-    "WITH x AS (SELECT * FROM private_table) SELECT * FROM x"])
+    "WITH x AS (SELECT * FROM private_table) SELECT * FROM x",
+    # names that only look as if the statement defined them
+    "SELECT 'CTE [private_table]' AS t, id FROM private_table", "WITH private_table AS (SELECT * FROM private_table) SELECT * FROM private_table",
+    "SELECT * FROM private_table JOIN (WITH private_table AS (SELECT 1 AS a) SELECT * FROM private_table) x",
+    "SELECT * FROM IDENTIFIER('private' || '_table')", "SELECT * FROM private_table VERSION AS OF 1",
+    "SELECT montant FROM paiements ORDER BY (SELECT max(id) FROM private_table)", "SELECT `reflect`('java.lang.System', 'lineSeparator') FROM paiements"])
 def test_other_relations_are_refused(ran, statement):
     assert ran(statement)[0] == {statement: "refused"}
 
