@@ -38,9 +38,9 @@ from tokenizers import Tokenizer
 
 from paylens.llm import texts
 
-CACHED_BYTES = 96 << 20  # of remembered pieces and their ids, by worker
-CACHED_PAIRS = 500_000  # of neighbouring tokens
-PART_BYTES = 1 << 20  # texts that are encoded together
+CACHED_BYTES = 32 << 20  # of remembered pieces and their ids, by worker
+CACHED_PAIRS = 200_000  # of neighbouring tokens
+PART_BYTES = 1 << 19  # texts that are encoded together
 _FINAL = 0x4000  # a symbol that ends a word is its character moved up by this
 _NEVER = 1 << 60
 # runs of anything but Unicode white space

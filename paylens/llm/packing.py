@@ -203,6 +203,7 @@ def pack(docs: DataFrame, encoder: Encoder, key: str = "doc_id", text: str = "te
         store(packer.close())
         if rows:
             yield table()
+        texts.give_back()
 
     kind = docs.schema[key].dataType.simpleString()
     return given.mapInArrow(run, f"`{key}` {kind}, start long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -11,6 +11,7 @@ unless told otherwise; they are equal for equal words on every machine.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -132,6 +133,14 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         i = j
 
 
+def give_back() -> None:
+    """Return freed memory to the system: Spark keeps idle workers, whose memory then adds up with that of the next step."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim is not None:
+        trim(0)
+
+
 def map_texts(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch] | pa.RecordBatch]) -> DataFrame:
     """Apply ``work`` to every Arrow batch of ``df``; it returns one batch or several."""
     ship_package(df.sparkSession)
@@ -143,6 +152,7 @@ def map_texts(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch], Itera
                 yield out
             else:
                 yield from out
+        give_back()
 
     return df.mapInArrow(run, schema)
 
