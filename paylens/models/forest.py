@@ -31,7 +31,7 @@ from paylens.models.prep import (
     stratified_split,
 )
 from paylens.schema import LABEL, NUMERIC_FEATURES
-from paylens.session import shared_dir
+from paylens.session import is_stored, shared_dir
 
 
 @dataclass(frozen=True)
@@ -108,18 +108,18 @@ def fingerprint(df: DataFrame) -> str:
     return f"{r['n']}-{r['h']}"
 
 
-def _store_path(spark: SparkSession, source: str, settings: ForestSettings, tag: str,
-                features: DataFrame | None = None) -> str:
+def store_path(spark: SparkSession, source: str, settings: ForestSettings, tag: str,
+               features: DataFrame | None = None) -> str:
+    """Where a result that depends on these settings and profiles is kept."""
     content = fingerprint(features) if features is not None else ""
     digest = hashlib.sha1(f"{source}|{settings.key()}|{tag}|{content}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/paylens-models/{tag}-{digest}"
 
 
-def save_model(model: RetentionModel, path: str) -> None:
+def save_model(spark: SparkSession, model: RetentionModel, path: str) -> None:
     model.forest.write().overwrite().save(f"{path}/forest")
     params = {"means": model.scaler.means, "stds": model.scaler.stds,
               "frequent": list(model.levels.frequent), "rare": list(model.levels.rare)}
-    spark = SparkSession.getActiveSession()
     spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite") \
         .parquet(f"{path}/params")
 
@@ -131,16 +131,9 @@ def load_model(spark: SparkSession, path: str) -> RetentionModel:
                           LevelEncoder(tuple(params["frequent"]), tuple(params["rare"])), forest)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/params/_SUCCESS"))
-
-
 def holdout_model_path(features: DataFrame, source: str, settings: ForestSettings = ForestSettings()) -> str:
     """Where the holdout model fitted on these profiles of ``source`` is stored."""
-    return _store_path(features.sparkSession, source, settings, "holdout", features)
+    return store_path(features.sparkSession, source, settings, "holdout", features)
 
 
 def holdout_model(features: DataFrame, source: str, settings: ForestSettings = ForestSettings(),
@@ -149,12 +142,12 @@ def holdout_model(features: DataFrame, source: str, settings: ForestSettings = F
     spark = features.sparkSession
     split = stratified_split(features, test_fraction, settings.seed)
     path = holdout_model_path(features, source, settings)
-    if _exists(spark, path):
+    if is_stored(spark, f"{path}/params"):
         model = load_model(spark, path)
     else:
         train = features.join(split.where(F.col("split") == "train").select(ID), ID, "left_semi")
         model = fit_retention_model(train, settings)
-        save_model(model, path)
+        save_model(spark, model, path)
     return model, split
 
 
@@ -215,11 +208,8 @@ def out_of_fold_scores(features: DataFrame, source: str, n_folds: int = 5,
     The scores are stored in the shared folder and reused.
     """
     spark = features.sparkSession
-    path = _store_path(spark, source, settings, f"oof{n_folds}", features)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
+    path = store_path(spark, source, settings, f"oof{n_folds}", features)
+    if is_stored(spark, path):
         return spark.read.parquet(path)
     folds = stratified_folds(features, n_folds).select(ID, "fold")
     data = features.join(folds, ID).cache()

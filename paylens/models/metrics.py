@@ -48,14 +48,14 @@ def _desc_running(counts: DataFrame) -> DataFrame:
 
 
 def roc_auc_by_group(scores: DataFrame, label: str = "label", score: str = "score",
-                     by: str | None = "specialty", dedupe: bool = True) -> DataFrame:
-    """Exact ROC AUC (ties count one half) for 'ALL' and for each non-NULL ``by`` value.
+                     by: str | None = "specialty", dedupe: bool = True, with_all: bool = True) -> DataFrame:
+    """Exact ROC AUC (ties count one half) for 'ALL' (unless ``with_all`` is off) and for each non-NULL ``by`` value.
 
     AUC = sum over distinct scores of pos * (negatives below + neg / 2) / (P * N),
     NULL when a group lacks a class.  ``dedupe=False`` skips the removal of
     repeated rows for input that is already distinct.
     """
-    counts = score_counts(usable_scores(scores, label, score, dedupe), label, score, by)
+    counts = score_counts(usable_scores(scores, label, score, dedupe), label, score, by, with_all)
     run = running_totals(counts, [F.asc("score")], sums=["neg"], by=["group"], rank_name="_k")
     below = F.col("cum_neg") - F.col("neg")
     per = run.groupBy("group").agg(

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.models import explain, forest, prep, segments
-from paylens.plans.payment_jobs import hcp_features
+from paylens.models import explain, forest, groups, prep, segments, transfer
+from paylens.operators import competition
+from paylens.plans.payment_jobs import hcp_features, stored_clean_payments
 from paylens.session import cut_lineage
 
 
@@ -72,6 +73,29 @@ def retention_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return forest.retention_model_report(_profiles(spark, base_dir), base_dir)
 
 
+def specialty_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where a model of its own ranks a specialty's profiles better than the shared one."""
+    return groups.fit_specialty_models(_profiles(spark, base_dir), base_dir).select(groups.REPORT_COLUMNS)
+
+
+def forecast_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who of the professionals paid in 2023 will be paid again in 2024."""
+    latest = hcp_features(spark, base_dir, 2023)
+    return transfer.forecast_retention(_profiles(spark, base_dir), latest, base_dir)
+
+
+def manufacturer_spend_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Professionals and spend that each manufacturer is expected to lose in 2024."""
+    forecast = cut_lineage(forecast_retention(spark, base_dir))
+    return competition.spend_at_risk(stored_clean_payments(spark, base_dir), forecast)
+
+
+def validate_other_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the model fitted on one state ranks the profiles of the others."""
+    states = transfer.profile_states(stored_clean_payments(spark, base_dir))
+    return transfer.validate_other_states(_profiles(spark, base_dir), states, base_dir)
+
+
 def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
     profiles = _profiles(spark, base_dir)
     model, _ = forest.holdout_model(profiles, base_dir)

@@ -10,8 +10,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import cleaning, cohorts, concentration, describe, features, quality
-from paylens.session import materialize, shared_dir
+from paylens.operators import cleaning, cohorts, competition, concentration, describe, features, quality
+from paylens.session import materialize, shared_dir, stored_once
+from paylens.sources.api_ledger import download_completeness
 from paylens.sources.api_pages import api_page_records
 from paylens.sources.api_pages import api_payments as from_pages
 from paylens.sources.bulk import bulk_payments as from_bulk
@@ -38,20 +39,20 @@ def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.cleaning_report(_raw(spark, base_dir))
 
 
-def _stored_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned payments written once (partitioned by year) for jobs that read them in several branches."""
-    return materialize(_clean(spark, base_dir), "clean-payments", partition_by=["program_year"])
+def stored_clean_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned payments, one copy (partitioned by year) for all jobs that read them in several branches."""
+    return stored_once(_clean(spark, base_dir), "clean-payments", f"{base_dir}/payments_raw.parquet", partition_by=["program_year"])
 
 
-def hcp_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.build_hcp_features(_stored_clean(spark, base_dir))
+def hcp_features(spark: SparkSession, base_dir: str, year: int = 2022) -> DataFrame:
+    return features.build_hcp_features(stored_clean_payments(spark, base_dir), year, year + 1)
 
 
 def store_hcp_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the profiles, replace the stored ``hcp_features`` table in the shared folder, return it."""
     digest = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
     path = f"{shared_dir(spark)}/paylens-tables/hcp_features-{digest}"
-    return features.refresh_hcp_features(_stored_clean(spark, base_dir), path)
+    return features.refresh_hcp_features(stored_clean_payments(spark, base_dir), path)
 
 
 def retention_by_specialty(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- audits -----------------------------------------------------------------
 
 def quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_audit(_stored_clean(spark, base_dir))
+    return quality.quality_audit(stored_clean_payments(spark, base_dir))
 
 
 def missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,6 +229,10 @@ def spend_drop_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.spend_drop_churn(_clean(spark, base_dir))
 
 
+def manufacturer_loyalty(spark: SparkSession, base_dir: str) -> DataFrame:
+    return competition.manufacturer_loyalty(_raw(spark, base_dir))
+
+
 # --- other sources ----------------------------------------------------------
 
 def bulk_payments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,6 +248,10 @@ def api_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return api_page_records(load_table(spark, base_dir, "api_pages"))
 
 
+def api_download_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return download_completeness(load_table(spark, base_dir, "api_pages"))
+
+
 def api_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = cleaning.clean_payments(from_pages(load_table(spark, base_dir, "api_pages")))
     return quality.quality_audit(materialize(clean, "clean-api", partition_by=["program_year"]))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -82,11 +84,72 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     needs instead of recomputing the input's shuffles.
     """
     path = f"{shared_dir(df.sparkSession)}/paylens-tables/{name}-{uuid.uuid4().hex}"
+    _write(df, path, partition_by)
+    return _read_back(df, path)
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+
+def _read_back(df: DataFrame, path: str) -> DataFrame:
+    # an empty partitioned table has no file to take the columns from
+    return df.sparkSession.read.schema(df.schema).parquet(path).select([f"`{c}`" for c in df.columns])
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The Hadoop path object of ``path`` and its file system."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written completely at ``path``."""
+    done, files = _hadoop(spark, f"{path}/_SUCCESS")
+    return files.exists(done)
+
+
+def _state_of(spark: SparkSession, source: str) -> str:
+    """Names, sizes and times of all files below ``source``."""
+    where, files = _hadoop(spark, source)
+    found, each = [], files.listFiles(where, True)
+    while each.hasNext():
+        f = each.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return repr(sorted(found))
+
+
+# what this process stored, by shared folder, name and source
+_stored: dict[tuple[str, str, str], str] = {}
+
+
+def stored_once(df: DataFrame, name: str, source: str, partition_by: list[str] | None = None) -> DataFrame:
+    """The table of ``df``, which is made from the files at ``source`` alone: written once, reused while they are unchanged.
+
+    Jobs and later runs with the same shared folder share one copy.  A copy
+    that this process made of an older state of the files is removed.
+    """
+    spark = df.sparkSession
+    shared = shared_dir(spark)
+    # the plan stands for the code that makes the table
+    made_by = re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
+    digest = hashlib.sha256(f"{made_by}|{source}|{_state_of(spark, source)}".encode()).hexdigest()[:24]
+    path = f"{shared}/paylens-tables/{name}-{digest}"
+    if not is_stored(spark, path):
+        # written aside and then renamed, so that jobs that run at once do not disturb each other
+        aside = f"{shared}/paylens-tables/{name}-{uuid.uuid4().hex}"
+        _write(df, aside, partition_by)
+        where, files = _hadoop(spark, aside)
+        if is_stored(spark, path) or not files.rename(where, _hadoop(spark, path)[0]):
+            return _read_back(df, aside)
+        older = _stored.get((shared, name, source))
+        if older is not None:
+            files.delete(_hadoop(spark, older)[0], True)
+        _stored[shared, name, source] = path
+    return _read_back(df, path)
 
 
 @contextmanager
