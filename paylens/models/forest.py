@@ -45,6 +45,9 @@ class ForestSettings:
     seed: int = 0
     min_frequency: int = 20
     feature_subset: str = "sqrt"
+    # labelled rows to fit on at most, drawn alike from both classes: trees grow with them, and a
+    # fitted forest is held by the driver and sent to executors.  Every profile is scored
+    max_fit_rows: int = 50_000
     # execution only (the fitted trees do not depend on them): cache each row's node id
     # between levels and let one pass split more nodes
     cache_node_ids: bool = True
@@ -82,9 +85,15 @@ class RetentionModel:
         return out.select(*keep, p.alias("p_retained"), (p >= threshold).cast("int").alias("predicted"))
 
 
+def bounded(train: DataFrame, settings: ForestSettings) -> DataFrame:
+    """About ``max_fit_rows`` of the rows, chosen by a hash of their ids; all of them if there are no more."""
+    share = settings.max_fit_rows / max(1, train.count())
+    return train if share >= 1 else train.where(F.pmod(F.xxhash64(F.lit(settings.seed), ID), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def fit_retention_model(train: DataFrame, settings: ForestSettings = ForestSettings()) -> RetentionModel:
     """Fit scaler, level encoder and forest on ``train`` (balanced class weights)."""
-    train = train.cache()
+    train = bounded(train, settings).cache()
     scaler = Standardizer.fit(filled(train))
     levels = LevelEncoder.fit(train, "specialty", settings.min_frequency)
     counts = class_counts(train)

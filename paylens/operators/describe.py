@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paylens.functions import hierarchy_leaf, normalize_name, parse_amount, parse_date, parse_year
 from paylens.operators.ordered import fitted_row, quantile_values
 from paylens.schema import CMS, TOTAL_TYPE, PaymentColumns
+from paylens.session import cut_lineage
 
 
 def with_amount(df: DataFrame, cols: PaymentColumns = CMS, name: str = "amount") -> DataFrame:
@@ -86,8 +87,16 @@ def activity_stats(raw: DataFrame, cols: PaymentColumns = CMS) -> DataFrame:
     ).select("n_ids", F.lit(med).cast("double").alias("median_payments"), "max_payments", "max_id")
 
 
+def counted(values: DataFrame) -> DataFrame:
+    """Distinct non-NULL values of column ``v`` with their number ``c``, stored.
+
+    Bounds, percentiles and bins are all derived from it, so the payments are read once.
+    """
+    return cut_lineage(values.where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+
+
 def _binned(values: DataFrame, lo: float | None, hi: float | None, bins: int) -> DataFrame:
-    """Equal-width bins of column ``v`` over [lo, hi]; the top edge goes to the last bin.
+    """Equal-width bins of ``counted`` values over [lo, hi]; the top edge goes to the last bin.
 
     A value on an inner edge goes to the upper bin; if ``lo == hi`` every value
     is in bin 1.  Empty bins are reported with ``n = 0``.
@@ -97,7 +106,7 @@ def _binned(values: DataFrame, lo: float | None, hi: float | None, bins: int) ->
     width = (hi_c - lo_c) / bins
     raw_bin = F.floor((F.col("v") - lo_c) / (hi_c - lo_c) * bins).cast("int") + 1
     b = F.when(hi_c == lo_c, F.lit(1)).otherwise(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)))
-    counts = values.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.select(b.alias("bin"), "c").groupBy("bin").agg(F.sum("c").alias("n"))
     scaffold = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     edges = scaffold.select(
         "bin",
@@ -121,10 +130,14 @@ def clipped_histogram(raw: DataFrame, target: str = "amount", q: float = 0.99, b
         values = activity_counts(raw, cols).select(F.col("n").cast("double").alias("v"))
     else:
         raise ValueError("target must be 'amount' or 'activity'")
-    values = values.where(F.col("v").isNotNull())
-    cap = _quantiles(values, "v", [float(q)], approx, accuracy)[float(q)]
+    if approx:  # values may all differ, so they are not counted first
+        values = values.where(F.col("v").isNotNull()).withColumn("c", F.lit(1))
+        cap = _quantiles(values, "v", [float(q)], approx, accuracy)[float(q)]
+    else:
+        values = counted(values)
+        cap = quantile_values(values, "v", [float(q)], "c")[float(q)]
     lo = fitted_row(values.agg(F.min("v").alias("lo")))["lo"]
-    capped = values.select(F.least(F.col("v"), F.lit(cap).cast("double")).alias("v"))
+    capped = values.select(F.least(F.col("v"), F.lit(cap).cast("double")).alias("v"), "c")
     return _binned(capped, lo, cap, bins).select(F.lit(target).alias("target"), "*")
 
 
@@ -136,7 +149,7 @@ def log_amount_histogram(raw: DataFrame, log: bool = True, bins: int = 50,
         values = raw.select(F.when(a > -1, F.log1p(a)).alias("v"))
     else:
         values = raw.select(a.alias("v"))
-    values = values.where(F.col("v").isNotNull())
+    values = counted(values)
     stats = fitted_row(values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")))
     return _binned(values, stats["lo"], stats["hi"], bins).select(F.lit(log).alias("log"), "*")
 

@@ -48,7 +48,7 @@ def value_bucket(v: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                    by: Sequence[str] = ()) -> DataFrame:
+                    by: Sequence[str] = (), times: str | None = None) -> DataFrame:
     """Exact percentiles of ``value`` per ``by`` group, with linear interpolation.
 
     For a group of ``n`` non-NULL values sorted ascending, probability ``p``
@@ -57,14 +57,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
 
     Returns one row per (group, p): the ``by`` columns, ``p`` and ``value``
     (double).  NULL and NaN values are ignored; groups with no other value are absent.
+    ``times`` names a column that tells how often a row's value occurs (default: once).
     """
     by = list(by)
     probs = [float(p) for p in probs]
     x = F.col(value).cast("double")
-    vals = df.where(x.isNotNull() & ~F.isnan(x)).select(*by, x.alias("_v"))
+    vals = df.where(x.isNotNull() & ~F.isnan(x)).select(*by, x.alias("_v"), (F.col(times) if times else F.lit(1)).alias("_times"))
     # distinct values with their multiplicity: partial aggregation map-side,
     # shuffled on (group, value) so that a hot group is spread over tasks
-    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")) \
+    counts = vals.groupBy(*by, "_v").agg(F.sum("_times").alias("_c")) \
         .withColumn("_b", value_bucket(F.col("_v")))
     buckets = counts.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
     # per group: running count over buckets (rows per group <= number of buckets)
@@ -122,9 +123,9 @@ def fitted_row(df: DataFrame):
     return rows[0]
 
 
-def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> dict[float, float | None]:
+def quantile_values(df: DataFrame, value: str, probs: Sequence[float], times: str | None = None) -> dict[float, float | None]:
     """Global exact percentiles as plain numbers (one small row per probability)."""
-    got = {r["p"]: r["value"] for r in exact_quantiles(df, value, probs).collect()}
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, value, probs, times=times).collect()}
     return {float(p): got.get(float(p)) for p in probs}
 
 

@@ -91,3 +91,12 @@ def test_random_labels_cannot_be_predicted(spark):
 def test_specialties_without_both_classes_have_no_model(spark):
     profiles = make_profiles(spark, 200, 6).withColumn("retenu", F.lit(1))
     assert groups.fit_specialty_models(profiles, source(), settings=SMALL).count() == 0
+
+
+def test_fits_are_bounded_and_scores_are_not(spark):
+    profiles = make_profiles(spark, 900, 7)
+    few = forest.ForestSettings(num_trees=5, max_depth=5, max_fit_rows=300)
+    kept = forest.bounded(profiles, few)
+    assert 230 < kept.count() < 370 and abs(kept.agg(F.avg("retenu")).first()[0] - profiles.agg(F.avg("retenu")).first()[0]) < 0.1
+    assert forest.bounded(profiles, SMALL) is profiles
+    assert forest.fit_retention_model(profiles, few).score(profiles).count() == 900
