@@ -38,9 +38,9 @@ from tokenizers import Tokenizer
 
 from paylens.llm import texts
 
-CACHED_BYTES = 32 << 20  # of remembered pieces and their ids, by worker
-CACHED_PAIRS = 200_000  # of neighbouring tokens
-PART_BYTES = 1 << 19  # texts that are encoded together
+CACHED_BYTES = 48 << 20  # of remembered pieces and their ids, in each of two generations
+CACHED_PAIRS = 500_000  # of neighbouring tokens
+PART_BYTES = 1 << 20  # texts that are encoded together
 _FINAL = 0x4000  # a symbol that ends a word is its character moved up by this
 _NEVER = 1 << 60
 # runs of anything but Unicode white space
@@ -106,6 +106,7 @@ class Vocabulary:
     def _prepare(self) -> None:
         self._apart: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._held = 0
         self._odd = re.compile(f"[{self.disputed}]")
         self._library = Tokenizer.from_str(self.rules)
@@ -216,8 +217,11 @@ class Vocabulary:
         final = {w: w[:-1] + chr(ord(w[-1]) + _FINAL) for row in rows.values() for w in row}
         found = self.encode_words(set(final.values()))
         for piece, row in rows.items():
-            self._known[piece] = ids = b"".join([found[final[w]] for w in row])
-            self._held += 2 * len(piece) + len(ids) + 180  # of which 180 for two objects and their entry
+            self._remember(piece, b"".join([found[final[w]] for w in row]))
+
+    def _remember(self, piece: str, ids: bytes) -> None:
+        self._known[piece] = ids
+        self._held += 2 * len(piece) + len(ids) + 180  # of which 180 for two objects and their entry
 
     def _normal(self, text: str) -> str:
         if text.isascii():
@@ -241,12 +245,15 @@ class Vocabulary:
                     row += _PIECES.findall(self._normal(part))
             rows.append(row)
         if self._held > CACHED_BYTES:
-            self._known.clear()
-            self._held = 0
+            # pieces that occur again move on to the next generation, the others go with this one
+            self._known, self._older, self._held = {}, self._known, 0
         if len(self._apart) > CACHED_PAIRS:
             self._apart.clear()
         known = self._known
         new = {p for row in rows for p in row if p not in known and isinstance(p, str)}
+        for piece in new & self._older.keys():
+            self._remember(piece, self._older[piece])
+        new -= known.keys()
         if new:
             self._learn(list(new))
         return [b"".join([p if isinstance(p, bytes) else known[p] for p in row]) for row in rows]
