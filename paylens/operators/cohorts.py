@@ -116,3 +116,32 @@ def inactivity_churn(payments: DataFrame, months: int = 6, end: str = "2023-12-3
         F.col("_churn_from").isNotNull().alias("churned"),
         F.add_months("_churn_from", months).alias("churn_date"),
     )
+
+
+def engagement_survival(payments: DataFrame, months: int = 6, end: str = "2023-12-31",
+                        cols: PaymentColumns = CMS) -> DataFrame:
+    """Per specialty, the share of professionals still engaged so many months after their first payment.
+
+    The Kaplan-Meier estimate: a professional lost by ``inactivity_churn`` counts
+    as lost in the month of ``churn_date``; all others count as at risk until
+    ``end`` and then leave without being lost.  A professional belongs to the
+    specialty of most of their rows (the smallest on a tie).  Every month from 0
+    to the longest time in a specialty has a row.
+
+    Both windows run over one row per specialty and month.
+    """
+    last_day = F.to_date(F.lit(end))
+    seen = payments.where((parse_date(cols.date) <= last_day) & F.col(cols.id).isNotNull())
+    specialty = seen.groupBy(cols.id).agg(F.mode(cols.specialty, deterministic=True).alias("specialty"))
+    until = F.coalesce("churn_date", last_day)
+    time = 12 * (F.year(until) - F.year("first_payment")) + F.month(until) - F.month("first_payment")
+    ended = (inactivity_churn(seen, months, end, cols).join(specialty, cols.id)
+             .groupBy("specialty", time.alias("month"))
+             .agg(F.count("*").alias("_ended"), F.count_if("churned").alias("_lost")))
+    every_month = ended.groupBy("specialty").agg(F.max("month").alias("_longest")) \
+        .select("specialty", F.explode(F.sequence(F.lit(0), "_longest")).alias("month"))
+    by_month = Window.partitionBy("specialty").orderBy("month")
+    onwards = by_month.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = every_month.join(ended, ["specialty", "month"], "left").select(
+        "specialty", "month", F.sum("_ended").over(onwards).alias("n_at_risk"), F.coalesce("_lost", F.lit(0)).alias("n_lost"))
+    return at_risk.withColumn("survival", F.product(1 - F.col("n_lost") / F.col("n_at_risk")).over(by_month))

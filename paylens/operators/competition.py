@@ -50,3 +50,26 @@ def spend_at_risk(payments: DataFrame, forecast: DataFrame, year: int = 2023, co
         F.count("*").alias("n_hcps"), F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"), F.sum(leaving).alias("expected_lost"),
         F.sum(F.col("amount").cast("double") * leaving).alias("spend_at_risk"),
         F.count_if(F.coalesce("low_confidence", F.lit(False))).alias("n_low_confidence"))
+
+
+def competitor_overlap(raw: DataFrame, cols: PaymentColumns = CMS) -> DataFrame:
+    """Pairs of manufacturers that paid the same professionals, with the size of what they share.
+
+    One row per pair with at least one professional in common, the smaller name
+    first; ``overlap`` is the shared part of all professionals of the two.  Rows
+    without a payer name or an id do not count, and neither does how often or
+    when somebody was paid.
+
+    The join on the id sees each (manufacturer, professional) once, and its
+    pairs are counted before they are shuffled, so what moves is bounded by the
+    pairs of manufacturers and not by the professionals.
+    """
+    paid = raw.select(normalize_name(cols.payer).alias("manufacturer"), F.col(cols.id).alias("id")) \
+        .where((F.length("manufacturer") > 0) & (F.length("id") > 0)).distinct()
+    reach = paid.groupBy("manufacturer").agg(F.count("*").alias("n"))
+    shared = paid.withColumnRenamed("manufacturer", "manufacturer_a").join(paid.withColumnRenamed("manufacturer", "manufacturer_b"), "id") \
+        .where("manufacturer_a < manufacturer_b").groupBy("manufacturer_a", "manufacturer_b").agg(F.count("*").alias("n_shared"))
+    for side in ("a", "b"):
+        shared = shared.join(reach.toDF(f"manufacturer_{side}", f"n_{side}"), f"manufacturer_{side}")
+    return shared.select("manufacturer_a", "manufacturer_b", "n_shared", "n_a", "n_b",
+                         (F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))).alias("overlap"))

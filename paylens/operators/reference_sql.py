@@ -477,3 +477,52 @@ CLEAN_PAYMENTS_SCRIPT_ORDER_SQL = _script_clean_sql("payments_raw")
 PREPARE_RETENTION_DATASET_SQL = _features_sql(
     "SELECT * FROM (" + _script_clean_sql("(SELECT * FROM payments_raw WHERE recipient_state = 'WV')")
     + ") WHERE program_year IN (2022, 2023)")
+
+COMPETITOR_OVERLAP_SQL = _with_clean("""
+p AS (SELECT DISTINCT covered_recipient_profile_id AS id, applicable_manufacturer_or_applicable_gpo_making_payment_name AS m
+      FROM clean_payments WHERE m <> ''),
+n AS (SELECT m, count(*) AS n FROM p GROUP BY m),
+s AS (SELECT a.m AS a, b.m AS b, count(*) AS n_shared FROM p a JOIN p b ON a.id = b.id AND a.m < b.m GROUP BY a.m, b.m)
+SELECT a AS manufacturer_a, b AS manufacturer_b, n_shared, x.n AS n_a, y.n AS n_b, n_shared::DOUBLE / (x.n + y.n - n_shared) AS overlap
+FROM s JOIN n x ON x.m = a JOIN n y ON y.m = b
+""")
+
+ENGAGEMENT_SURVIVAL_SQL = _with_clean(f"""
+r AS (SELECT covered_recipient_profile_id AS id, specialty, {DATE_EXPR} AS d FROM clean_payments WHERE d <= DATE '2023-12-31'),
+g AS (SELECT id, d, d + INTERVAL 6 MONTH AS due, coalesce(lead(d) OVER (PARTITION BY id ORDER BY d), DATE '2023-12-31') AS nxt
+      FROM (SELECT DISTINCT id, d FROM r)),
+c AS (SELECT id, min(d) AS f, min(due) FILTER (WHERE nxt >= due) AS gone FROM g GROUP BY id),
+m AS (SELECT id, specialty FROM r GROUP BY id, specialty
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, specialty) = 1),
+t AS (SELECT specialty, gone IS NOT NULL AS lost, datediff('month', f, coalesce(gone, DATE '2023-12-31')::DATE) AS t FROM c JOIN m USING (id)),
+k AS (SELECT specialty, unnest(range(0, max(t) + 1)) AS k FROM t GROUP BY specialty),
+q AS (SELECT specialty, k, count(*) FILTER (WHERE t >= k) AS n_at_risk, count(*) FILTER (WHERE t = k AND lost) AS n_lost
+      FROM k JOIN t USING (specialty) GROUP BY specialty, k)
+SELECT specialty, k::INTEGER AS month, n_at_risk, n_lost,
+       list_product(list(1 - n_lost::DOUBLE / n_at_risk) OVER (PARTITION BY specialty ORDER BY k)) AS survival
+FROM q
+""")
+
+
+def _profile_drift_sql() -> str:
+    # the profiles of 2023 by the same query, one year on
+    later = HCP_FEATURES_SQL.replace("2023", "2024").replace("2022", "2023")
+    numeric = ["n_payments", "total_amount", "mean_amount", "median_amount", "n_manufacturers", "n_natures",
+               "share_food", "share_travel", "share_consulting", "share_speaker", "share_education"]
+    parts = [f"""
+SELECT '{c}' AS feature, (SELECT avg({c}::DOUBLE) FROM a) AS mean_fit, (SELECT avg({c}::DOUBLE) FROM b) AS mean_new,
+       (SELECT max(abs(x - y)) FROM (
+           SELECT sum(p) OVER w AS x, sum(q) OVER w AS y FROM (
+               SELECT round({c}::DOUBLE, 6) AS v, sum(n) FILTER (WHERE NOT late) OVER () AS n0, sum(n) FILTER (WHERE late) OVER () AS n1,
+                      CASE WHEN late THEN 0 ELSE n / n0 END AS p, CASE WHEN late THEN n / n1 ELSE 0 END AS q
+               FROM (SELECT {c}, false AS late, 1 AS n FROM a UNION ALL SELECT {c}, true, 1 FROM b) WHERE {c} IS NOT NULL)
+           WHERE n0 > 0 AND n1 > 0 WINDOW w AS (ORDER BY v RANGE UNBOUNDED PRECEDING))) AS drift""" for c in numeric]
+    parts.append("""
+SELECT 'specialty', NULL, NULL, (SELECT sum(abs(coalesce(x.s, 0) - coalesce(y.s, 0))) / 2
+    FROM (SELECT specialty, count(*) / (SELECT count(*) FROM a) AS s FROM a GROUP BY specialty) x
+    FULL JOIN (SELECT specialty, count(*) / (SELECT count(*) FROM b) AS s FROM b GROUP BY specialty) y USING (specialty)
+    WHERE (SELECT count(*) FROM a) > 0 AND (SELECT count(*) FROM b) > 0)""")
+    return f"WITH a AS MATERIALIZED ({HCP_FEATURES_SQL}), b AS MATERIALIZED ({later})" + " UNION ALL ".join(parts)
+
+
+PROFILE_DRIFT_SQL = _profile_drift_sql()

@@ -10,8 +10,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import cleaning, cohorts, competition, concentration, describe, features, quality
-from paylens.session import materialize, shared_dir, stored_once
+from paylens.operators import cleaning, cohorts, competition, concentration, describe, drift, features, quality
+from paylens.session import cut_lineage, materialize, shared_dir, stored_once
 from paylens.sources.api_ledger import download_completeness
 from paylens.sources.api_pages import api_page_records
 from paylens.sources.api_pages import api_payments as from_pages
@@ -233,6 +233,19 @@ def manufacturer_loyalty(spark: SparkSession, base_dir: str) -> DataFrame:
     return competition.manufacturer_loyalty(_raw(spark, base_dir))
 
 
+def competitor_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return competition.competitor_overlap(_raw(spark, base_dir))
+
+
+def engagement_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.engagement_survival(stored_clean_payments(spark, base_dir))
+
+
+def profile_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the profiles of 2023 have moved from those of 2022, on which the retention model is fitted."""
+    return drift.profile_drift(*[cut_lineage(hcp_features(spark, base_dir, year)) for year in (2022, 2023)])
+
+
 # --- other sources ----------------------------------------------------------
 
 def bulk_payments(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -121,3 +121,11 @@ def test_pseudonyms_keep_every_count(spark, sf0001):
     assert one != other
     with pytest.raises(ValueError):
         pseudonyms.pseudonymised(view, b"")
+
+
+def test_overlap_counts_shared_professionals_once(spark):
+    # made up for the test
+    rows = [("1", "Beta"), ("1", "alpha "), ("1", "ALPHA"), ("2", "Alpha"), ("2", "Beta"), ("3", "Beta"), ("3", None), ("", "Alpha"), ("4", "Gamma"), ("5", " ")]
+    raw = spark.createDataFrame([(i, None, None, None, p, None, None, None, None) for i, p in rows], RAW_SCHEMA)
+    assert list(map(tuple, competition.competitor_overlap(raw).collect())) == [("ALPHA", "BETA", 2, 2, 3, 2 / 3)]
+    assert competition.competitor_overlap(raw.limit(0)).count() == 0
