@@ -273,8 +273,8 @@ def _with_columns(df: DataFrame, vocabulary: Vocabulary, source: str, outs: dict
     """Add columns ``outs`` (name and type), computed by ``work(vocabulary, values)`` from column ``source`` of each batch."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
     rest = [c for c in df.columns if c not in outs]
-    # one struct holds all other columns, so that names cannot clash
-    given = df.select(F.struct(F.lit(0), *[F.col(f"`{c}`") for c in rest]).alias("rest"), F.col(f"`{source}`").alias("value"))
+    # one struct holds all other columns under names of their own
+    given = df.select(F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest)]).alias("rest"), F.col(f"`{source}`").alias("value"))
     places = [f"out{i}" for i in range(len(outs))]
     schema = given.select("rest", *[F.lit(None).cast(kind).alias(p) for p, kind in zip(places, outs.values())]).schema
     kinds = [pa.binary() if kind == "binary" else pa.string() for kind in outs.values()]
@@ -292,7 +292,7 @@ def _with_columns(df: DataFrame, vocabulary: Vocabulary, source: str, outs: dict
             at = end
 
     made = texts.map_texts(given, schema, run)
-    return made.select(*[F.col(f"rest.`{c}`") for c in rest], *[F.col(p).alias(out) for p, out in zip(places, outs)])
+    return made.select(*[F.col(f"rest.c{i}").alias(c) for i, c in enumerate(rest)], *[F.col(p).alias(out) for p, out in zip(places, outs)])
 
 
 def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "ids") -> DataFrame:

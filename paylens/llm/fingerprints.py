@@ -98,19 +98,23 @@ def with_next(docs: DataFrame, key: str, values: list[str]) -> DataFrame:
     to ranges of keys of even size.  The first row of a range is also copied to
     the end of the range before, so each range is complete by itself.
     """
-    place = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))
+    place = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-(1 << 63)))
     ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.min(place), F.percentile_approx(place, [i / ranges for i in range(1, ranges)], 50 * ranges)).first()
     starts = sorted({cuts[0], *(cuts[1] or [])} - {None}) or [0]
     array = F.array(*[F.lit(s).cast("long") for s in starts])
     own = F.size(F.filter(array, lambda s: s <= F.col("_place"))) - 1
-    dealt = docs.withColumn("_place", place).withColumn("_range", own)
+    rest = [c for c in docs.columns if c.lower() != "next"]
+    # the given columns are renamed, so that they cannot clash with the others
+    names = {c: f"given{i}" for i, c in enumerate(rest)}
+    dealt = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()], place.alias("_place")).withColumn("_range", own)
     before = F.pmod(F.col("_range") - 1, F.lit(len(starts)))
     copies = F.array(F.struct(F.col("_range").alias("range"), F.lit(False).alias("copy")),
                      F.when(F.get(array, F.col("_range")) == F.col("_place"), F.struct(before.alias("range"), F.lit(True).alias("copy"))))
     spread = dealt.withColumn("_at", F.explode(F.filter(copies, lambda c: c.isNotNull())))
-    order = Window.partitionBy("_at.range").orderBy("_at.copy", "_place", *values)
-    return spread.withColumn("next", F.lead(F.struct(*values)).over(order)).where("not _at.copy").drop("_place", "_range", "_at")
+    order = Window.partitionBy("_at.range").orderBy("_at.copy", "_place", *[names[v] for v in values])
+    return spread.withColumn("next", F.lead(F.struct(*[F.col(names[v]).alias(v) for v in values])).over(order)).where("not _at.copy") \
+        .select(*[F.col(name).alias(c) for c, name in names.items()], "next")
 
 
 def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:

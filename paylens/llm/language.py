@@ -32,12 +32,56 @@ _OUT = -8.0  # score of a language that does not use the word's script
 _STARTS = (2, 3, 4)
 UNKNOWN = "und"
 
-# scripts by the first byte of a UTF-8 character: 0 none (digits, marks), 1 Latin, 2 Greek, 3 Cyrillic, 4 Hebrew,
-# 5 Arabic, 6 Indic and Thai, 7 Georgian and Khmer, 8 Han and kana, 9 Hangul
-_SCRIPT = np.zeros(256, np.int8)
-for _low, _high, _script in ((65, 90, 1), (97, 122, 1), (0xC3, 0xCA, 1), (0xCD, 0xCF, 2), (0xD0, 0xD4, 3), (0xD6, 0xD7, 4),
-                             (0xD8, 0xDD, 5), (0xE0, 0xE0, 6), (0xE1, 0xE1, 7), (0xE3, 0xE9, 8), (0xEA, 0xED, 9)):
-    _SCRIPT[_low:_high + 1] = _script
+# Unicode ranges of scripts. Where a word mixes scripts, the later one counts, so kana marks Japanese text.
+SCRIPTS = [
+    ("Latin", [(0x41, 0x5A), (0x61, 0x7A), (0xC0, 0x24F), (0x1E00, 0x1EFF)]),
+    ("Greek", [(0x370, 0x3FF), (0x1F00, 0x1FFF)]),
+    ("Cyrillic", [(0x400, 0x52F)]),
+    ("Armenian", [(0x531, 0x58F)]),
+    ("Hebrew", [(0x591, 0x5FF)]),
+    ("Arabic", [(0x620, 0x6FF), (0x750, 0x77F), (0x8A0, 0x8FF), (0xFB50, 0xFDFF), (0xFE70, 0xFEFC)]),
+    ("Devanagari", [(0x900, 0x97F)]),
+    ("Bengali", [(0x980, 0x9FF)]),
+    ("Gurmukhi", [(0xA00, 0xA7F)]),
+    ("Gujarati", [(0xA80, 0xAFF)]),
+    ("Odia", [(0xB00, 0xB7F)]),
+    ("Tamil", [(0xB80, 0xBFF)]),
+    ("Telugu", [(0xC00, 0xC7F)]),
+    ("Kannada", [(0xC80, 0xCFF)]),
+    ("Malayalam", [(0xD00, 0xD7F)]),
+    ("Sinhala", [(0xD80, 0xDFF)]),
+    ("Thai", [(0xE00, 0xE7F)]),
+    ("Lao", [(0xE80, 0xEFF)]),
+    ("Tibetan", [(0xF00, 0xFFF)]),
+    ("Burmese", [(0x1000, 0x109F)]),
+    ("Georgian", [(0x10A0, 0x10FF), (0x1C90, 0x1CBF)]),
+    ("Ethiopic", [(0x1200, 0x139F)]),
+    ("Khmer", [(0x1780, 0x17FF)]),
+    ("Mongolian", [(0x1800, 0x18AF)]),
+    ("Han", [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]),
+    ("Kana", [(0x3041, 0x30FF), (0x31F0, 0x31FF), (0xFF66, 0xFF9D)]),
+    ("Hangul", [(0x1100, 0x11FF), (0x3131, 0x318E), (0xAC00, 0xD7AF)]),
+]
+_RANGES = np.array(sorted((low, high, i + 1) for i, (_, ranges) in enumerate(SCRIPTS) for low, high in ranges))
+_ASCII = np.zeros(256, np.int8)
+_ASCII[65:91] = _ASCII[97:123] = 1
+KEYS = BUCKETS + len(SCRIPTS) + 1  # features, then scripts; script 0 is none (digits, marks)
+
+
+def scripts_of(data: np.ndarray) -> np.ndarray:
+    """Script of the character that starts at each byte (position in ``SCRIPTS`` plus 1); 0 inside characters and for non-letters."""
+    out = _ASCII[data]
+    at = np.flatnonzero(data >= 0xC0)
+    if len(at):
+        first = data[at].astype(np.int64)
+        size = 2 + (first >= 0xE0) + (first >= 0xF0)
+        code = first & (0x7F >> size)
+        for k in range(1, 4):
+            longer = size > k
+            code[longer] = code[longer] << 6 | data[at[longer] + k] & 0x3F
+        near = np.maximum(np.searchsorted(_RANGES[:, 0], code, "right") - 1, 0)
+        out[at] = np.where((code >= _RANGES[near, 0]) & (code <= _RANGES[near, 1]), _RANGES[near, 2], 0)
+    return out
 
 
 @dataclass
@@ -55,13 +99,13 @@ def _features(words: texts.Pieces, data: np.ndarray) -> tuple[np.ndarray, np.nda
     """Feature buckets of each word (one row per kind) and its script."""
     kinds = [words.hashes(), *[words.prefixes(k) for k in _STARTS]]
     buckets = np.stack([(k >> np.uint64(40)).astype(np.int64) % BUCKETS for k in kinds])
-    script = np.maximum.reduceat(_SCRIPT[data], words.start) if len(words) else np.empty(0, np.int8)
+    script = np.maximum.reduceat(scripts_of(data), words.start) if len(words) else np.empty(0, np.int8)
     return buckets, script
 
 
 def count_features(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Keys and counts of all features and scripts (keys from ``BUCKETS`` on) in some texts."""
-    total = np.zeros(BUCKETS + 10, np.int64)
+    total = np.zeros(KEYS, np.int64)
     for _, _, data, bounds in texts.chunks(text):
         buckets, script = _features(texts.words(data, bounds), data)
         total += np.bincount(np.append(buckets.ravel(), BUCKETS + script.astype(np.int64)), minlength=len(total))
@@ -88,7 +132,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_l
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy("lang").collect()}
     if not sizes:
-        return model_from_counts([], np.zeros((BUCKETS + 10, 0)))
+        return model_from_counts([], np.zeros((KEYS, 0)))
     share = F.lit(1.0)
     for name, n in sizes.items():
         share = F.when(F.col("lang") == name, F.lit(min(1.0, texts_per_language / n))).otherwise(share)
@@ -105,7 +149,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_l
     counts = texts.map_texts(rows.where(drawn), "lang string, key bigint, n bigint", count) \
         .groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     names = list(sizes)
-    table = np.zeros((BUCKETS + 10, len(names)))
+    table = np.zeros((KEYS, len(names)))
     table[counts["key"], counts["lang"].map({x: i for i, x in enumerate(names)})] = counts["n"]
     return model_from_counts(names, table)
 
@@ -191,17 +235,12 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
     words fit the languages of their spans (see ``fit_of_texts``).  Existing columns of these names are
     replaced; all others stay.
     """
-    added = {"lang_pred", "score", "spans", *(["fit"] if keep_fit else [])}
-    rest = [c for c in docs.columns if c not in added]
     value = F.col(f"`{text}`").cast("string")
-    given = docs.select(*[F.col(f"`{c}`") for c in rest],
-                        F.when(F.coalesce(value.rlike(r"\p{L}"), F.lit(False)), value).alias("_text"))
-    schema = given.select(*given.columns[:-1], F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"),
-                          F.lit(None).cast(SPANS).alias("spans"), *([F.lit(0.0).alias("fit")] if keep_fit else [])).schema
+    lettered = F.when(F.coalesce(value.rlike(r"\p{L}"), F.lit(False)), value)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def work(batch: pa.RecordBatch):
-        model, column = shared.value, batch.column(len(rest))
+    def work(column: pa.Array):
+        model = shared.value
         names = pa.array([*model.names, UNKNOWN])
         for i, j, data, bounds in texts.chunks(column):
             n_texts, known = j - i, len(model.names)
@@ -222,11 +261,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
                 at = np.searchsorted(cut, words.at)
             spans = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.StructArray.from_arrays(
                 [pa.array(first, pa.int64()), pa.array(last, pa.int64()), names.take(pa.array(which, pa.int64()))], ["first", "last", "lang"]))
-            yield pa.RecordBatch.from_arrays([*[c.slice(i, n_texts) for c in batch.columns[:-1]], names.take(pa.array(label)),
-                                              pa.array(np.where(label < known, score, 0.0)), spans, *([pa.array(fits)] if keep_fit else [])],
-                                             names=schema.names)
+            yield [names.take(pa.array(label)), pa.array(np.where(label < known, score, 0.0)), spans, *([pa.array(fits)] if keep_fit else [])]
 
-    return texts.map_texts(given, schema, work)
+    return texts.add_columns(docs, lettered, {"lang_pred": "string", "score": "double", "spans": SPANS, **({"fit": "double"} if keep_fit else {})}, work)
 
 
 def held_out() -> Column:

@@ -131,11 +131,14 @@ def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]] = TA
     named = {"_source": F.coalesce(F.col("source").cast("string"), F.lit(MISSING)),
              "_lang": F.coalesce(F.col("lang").cast("string"), F.lit(MISSING)),
              "_topic": topic_of(text), "_tokens": F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")}
+    draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), text), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     keys = [f"_{d}" for d in DIMENSIONS]
-    marked = docs.withColumns(named).where("_tokens > 0")
+    # the given columns are renamed, so that they cannot clash with the measures
+    marked = docs.select(*[F.col(f"`{c}`").alias(f"given{i}") for i, c in enumerate(docs.columns)],
+                         draw.alias("_draw"), *[column.alias(name) for name, column in named.items()]).where("_tokens > 0")
     sums = cut_lineage(marked.groupBy(*keys).agg(F.sum("_tokens").alias("_tokens")))
     n_cells = sums.count()
-    result = [F.col(f"`{c}`") for c in docs.columns if not keep_measures or c not in ("topic", "n_tokens", "probability")]
+    result = [F.col(f"given{i}").alias(c) for i, c in enumerate(docs.columns) if not keep_measures or c.lower() not in ("topic", "n_tokens", "probability")]
     if keep_measures:
         result += [F.col("_topic").alias("topic"), F.col("_tokens").alias("n_tokens"), F.col("_probability").alias("probability")]
     if n_cells == 0:
@@ -157,8 +160,7 @@ def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]] = TA
         weighed = cut_lineage(cells)
         weighed = rake_stored(weighed, keys, giving).select(*keys, (F.col("_fitted") / F.col("_tokens")).alias("_weight"))
         table = weighed.select(*keys, (F.col("_weight") / weighed.agg(F.max("_weight")).first()[0]).alias("_probability"))
-    draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), text), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return marked.join(table, keys).where(draw < F.col("_probability")).select(*result)
+    return marked.join(table, keys).where("_draw < _probability").select(*result)
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -157,6 +157,27 @@ def map_texts(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch], Itera
     return df.mapInArrow(run, schema)
 
 
+def add_columns(df: DataFrame, text: Column, outs: dict[str, str], work: Callable[[pa.Array], Iterator[list[pa.Array]]]) -> DataFrame:
+    """Add columns ``outs`` (name and type), which ``work`` makes from ``text`` for one run of rows after another.
+
+    Existing columns of these names, in any case, are replaced; all others stay, whatever their names.
+    """
+    replaced = {name.lower() for name in outs}
+    rest = [c for c in df.columns if c.lower() not in replaced]
+    # under way, all columns have names of their own
+    given = df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest)], text.alias("text"))
+    schema = given.select(*given.columns[:-1], *[F.lit(None).cast(kind).alias(f"out{i}") for i, kind in enumerate(outs.values())]).schema
+
+    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        at = 0
+        for columns in work(batch.columns[-1]):
+            n = len(columns[0])
+            yield pa.RecordBatch.from_arrays([*[c.slice(at, n) for c in batch.columns[:-1]], *columns], names=schema.names)
+            at += n
+
+    return map_texts(given, schema, run).toDF(*rest, *outs)
+
+
 def fold_of(key: Column, folds: int) -> Column:
     """Fold 0 to ``folds - 1`` of a row, from the CRC-32 of its key as text (NULL reads as '')."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds

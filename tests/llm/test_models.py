@@ -1,5 +1,9 @@
 """Held-out accuracy and odd rows of the language and toxicity models."""
 
+import itertools
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -57,3 +61,34 @@ def test_toxicity_of_unseen_documents(spark, sf001):
     assert all(0 <= r.toxicity <= 1 for r in got)
     assert toxicity.score(docs.limit(0), model).count() == 0
     assert toxicity.score(docs, toxicity.fit(docs, labels.where("toxic = 0"))).where("toxicity != 0").isEmpty()
+
+
+def test_scripts_follow_code_points():
+    names = [None, *[name for name, _ in language.SCRIPTS]]
+    text = "aÉ1ж«ש ไท हि தமி 漢字 かな 한글 𠀀 😀 ก"
+    data = np.frombuffer(text.encode(), np.uint8)
+    got = language.scripts_of(data)
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    want = {}
+    for i, (name, ranges) in enumerate(language.SCRIPTS):
+        want |= {c: i + 1 for c in text if any(low <= ord(c) <= high for low, high in ranges)}
+    assert [got[s] for s in starts] == [want.get(c, 0) for c in text] and not np.delete(got, starts).any()
+    assert {names[s] for s in got} == {None, "Latin", "Cyrillic", "Hebrew", "Thai", "Devanagari", "Tamil", "Han", "Kana", "Hangul"}
+
+
+def test_scripts_narrow_the_languages(spark):
+    # made up for the test: languages that share no script, in texts too short to know their words
+    rows = [("hi", "यह एक किताब है"), ("ta", "இது ஒரு புத்தகம்"), ("th", "นี่คือ หนังสือ"), ("zh", "这是 一本书"), ("ja", "これは ほんです")] * 3
+    model = language.fit(spark.createDataFrame(rows, "lang string, text string"))
+    new = {"hi": "नमस्ते दुनिया", "ta": "வணக்கம் உலகம்", "th": "สวัสดี ชาวโลก", "zh": "你好 世界", "ja": "こんにちは 世界の"}
+    got = language.identify(spark.createDataFrame([*new.items()], "lang string, text string"), model)
+    assert {r.lang: r.lang_pred for r in got.collect()} == {name: name for name in new}
+
+
+def test_switching_labels_equal_a_search_of_all():
+    rng = np.random.default_rng(7)
+    for n in range(1, 7):
+        scores = rng.normal(0, 3, (n, 3))
+        found = language._decode(scores, 2.0)
+        value = {path: sum(scores[i, x] for i, x in enumerate(path)) - 2.0 * sum(a != b for a, b in zip(path, path[1:])) for path in itertools.product(range(3), repeat=n)}
+        assert value[tuple(found)] == pytest.approx(max(value.values()))

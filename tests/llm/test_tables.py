@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.llm import fingerprints, mixing, sharding, urls
+from paylens.llm import bpe, fingerprints, language, mixing, sharding, toxicity, urls
 
 
 def test_shards_are_near_their_weights_and_stable(spark):
@@ -130,3 +130,18 @@ def test_next_of_odd_keys(spark):
     got = sorted(((r.k, r.text, r.next.text) for r in fingerprints.with_next(df, "k", ["text"]).collect()), key=str)
     assert got == sorted([(None, "n", None), (-2, None, "a"), (5, "a", "b"), (5, "b", "z"), (9, "z", "n")], key=str)
     assert fingerprints.with_next(df.limit(0), "k", ["text"]).count() == 0
+
+
+def test_columns_of_any_name_stay(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    taken = ["_text", "_tokens", "_probability", "_range", "_place", "_at", "_given", "_draw", "given0", "c0", "c1", "out0", "rest", "none", "col1", "value", "Topics", "a.b"]
+    mine = docs.select("*", *[F.concat(F.lit(f"{name} of "), "doc_id").alias(name) for name in taken])
+    model = language.fit(docs)
+    results = [toxicity.score(mine, toxicity.ToxicityModel()), language.identify(mine, model), mixing.mix(mine), fingerprints.with_next(mine, "doc_id", ["text"]),
+               bpe.encode(mine, bpe.read_vocabulary(bpe.vocabulary_path()))]
+    for got in results:
+        assert set(mine.columns) <= set(got.columns)
+        wrong = F.lit(False)
+        for name in taken:
+            wrong = wrong | (F.col(f"`{name}`") != F.concat(F.lit(f"{name} of "), "doc_id"))
+        assert got.where(wrong).isEmpty() and not got.isEmpty()
