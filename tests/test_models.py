@@ -141,6 +141,14 @@ def test_segments_are_lloyd_fixed_points(profiles):
     assert np.all(np.diff(means) > 0)
 
 
+def test_profiles_that_paid_back_more_get_a_segment(profiles):
+    refunded = F.col("covered_recipient_profile_id") < "10020"
+    rows = profiles.withColumns({c: F.when(refunded, -F.col(c)).otherwise(F.col(c)) for c in ("total_amount", "mean_amount")})
+    seg = segments.engagement_segmentation(rows, k=4, starts=1)
+    assert seg.where("segment is not null").count() == rows.count()
+    assert segments.segment_summary(rows, seg).agg(F.sum("n_hcp")).first()[0] == rows.count()
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(11)
     centres = rng.normal(scale=10.0, size=(4, len(segments.POINT_COLS)))
