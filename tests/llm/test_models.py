@@ -92,3 +92,15 @@ def test_switching_labels_equal_a_search_of_all():
         found = language._decode(scores, 2.0)
         value = {path: sum(scores[i, x] for i, x in enumerate(path)) - 2.0 * sum(a != b for a, b in zip(path, path[1:])) for path in itertools.product(range(3), repeat=n)}
         assert value[tuple(found)] == pytest.approx(max(value.values()))
+
+
+def test_language_counts_do_not_reach_the_driver_as_python_objects(spark, monkeypatch):
+    df = spark.createDataFrame([("the cat sat", "en"), ("le chat dort", "fr")], "text string, lang string")
+
+    def refuse(self):
+        raise AssertionError("a row for each feature and language")
+
+    for name in ("toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(df), name, refuse)
+    model = language.fit(df)
+    assert model.names == ["en", "fr"]
