@@ -37,6 +37,13 @@ def test_jobs_share_the_clean_table(spark, sf0001):
     assert before and copies(spark, "clean-payments") == before
 
 
+def test_jobs_share_the_profiles(spark, sf0001):
+    model_jobs.stratified_split(spark, sf0001).first()
+    before = copies(spark, "model-profiles")
+    model_jobs.one_hot_specialty(spark, sf0001).first()
+    assert before and copies(spark, "model-profiles") == before
+
+
 def test_empty_input_gives_an_empty_result(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/payments_raw.parquet").limit(0).write.parquet(f"{tmp_path}/payments_raw.parquet")
     assert payment_jobs.quality_audit(spark, str(tmp_path)).count() == 0
