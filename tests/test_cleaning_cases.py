@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.operators.cleaning import clean_payments, clean_payments_script_order, cleaning_report
+from paylens.operators.cleaning import clean_payments, clean_payments_script_order, cleaning_report, marked_copies
 from paylens.operators.features import build_hcp_features
 from paylens.schema import RAW_SCHEMA, SPEAKER_LABEL
 
@@ -32,6 +32,11 @@ def raw(spark):
     return spark.createDataFrame(ROWS, RAW_SCHEMA)
 
 
+def test_only_rows_that_may_have_copies_are_compared(raw):
+    marked = marked_copies(raw).where("_copied").collect()
+    assert {(r.covered_recipient_profile_id, r.date_of_payment) for r in marked} == {("1", "01/05/2022")} and len(marked) == 3
+
+
 def test_default_order_keeps_nine_rows(raw):
     assert clean_payments(raw).count() == 9
 
