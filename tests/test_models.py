@@ -146,6 +146,9 @@ def test_profiles_that_paid_back_more_get_a_segment(profiles):
     rows = profiles.withColumns({c: F.when(refunded, -F.col(c)).otherwise(F.col(c)) for c in ("total_amount", "mean_amount")})
     seg = segments.engagement_segmentation(rows, k=4, starts=1)
     assert seg.where("segment is not null").count() == rows.count()
+    summary = segments.segment_summary(rows, seg).orderBy("segment").collect()
+    assert [r.segment for r in summary] == [0, 1, 2, 3] and sum(r.n_hcp for r in summary) == rows.count()
+    assert [r.mean_total_amount for r in summary] == sorted(r.mean_total_amount for r in summary)
     assert segments.segment_summary(rows, seg).agg(F.sum("n_hcp")).first()[0] == rows.count()
 
 
